@@ -101,14 +101,18 @@ class Warehouse:
             )
 
     # -- merges ------------------------------------------------------------------------------
-    def insert_if_absent(self, batch: DataFrame, table: str, key: list[str], order: list[str]) -> None:
+    def insert_if_absent(
+        self, batch: DataFrame, table: str, key: list[str], order: list[str], columns: list[str] | None = None
+    ) -> None:
         """Insert rows whose key is new; the first row of a key in ``order`` wins.
 
-        The batch is reduced to one row per key with a partial aggregate, keys already in the
-        table are removed with a left anti join, and the rest is appended.
+        ``columns`` are the stored columns (default: every batch column not only used for
+        ordering). The batch is reduced to one row per key with a partial aggregate, keys
+        already in the table are removed with a left anti join, and the rest is appended.
         """
-        values = [c for c in batch.columns if c not in key]
-        first = first_per_key(batch, key, order, values).select(*batch.columns)
+        columns = [c for c in batch.columns if c not in order or c in key] if columns is None else columns
+        values = [c for c in columns if c not in key]
+        first = first_per_key(batch, key, order, values).select(*columns)
         if self.exists(table):
             first = first.join(self.table(table).select(*key), key, "left_anti")
         self.append(first, table)
@@ -120,25 +124,31 @@ class Warehouse:
         key: list[str],
         order: list[str],
         update: list[str] | None = None,
+        columns: list[str] | None = None,
     ) -> None:
         """Insert new keys; for a key already present, replace only ``update`` (default: all).
 
         Rows apply in ``order``. Kept columns come from the key's earliest row (the table's row
-        if there is one), updated columns from its latest row. The merged table is written as a
-        new snapshot, so rerunning a batch gives the same table.
+        if there is one), updated columns from its latest row. ``columns`` are the stored
+        columns (default: every batch column not only used for ordering). The merged table is
+        written as a new snapshot, so rerunning a batch gives the same table.
         """
-        cols = batch.columns
-        values = [c for c in cols if c not in key]
+        columns = [c for c in batch.columns if c not in order or c in key] if columns is None else columns
+        values = [c for c in columns if c not in key]
         update = values if update is None else update
         kept = [c for c in values if c not in update]
-        staged = batch.select(*cols, F.lit(1).alias("_origin"), *[F.col(c).alias(f"_ord{i}") for i, c in enumerate(order)])
+        ordering = ["_origin"] + [f"_ord{i}" for i in range(len(order))]
+        staged = batch.select(
+            *columns, F.lit(1).alias("_origin"), *[F.col(c).alias(f"_ord{i}") for i, c in enumerate(order)]
+        )
         if self.exists(table):
             current = self.table(table).select(
-                *cols, F.lit(0).alias("_origin"), *[F.lit(None).alias(f"_ord{i}") for i in range(len(order))]
+                *columns,
+                F.lit(0).alias("_origin"),
+                *[F.lit(None).cast(staged.schema[f"_ord{i}"].dataType).alias(f"_ord{i}") for i in range(len(order))],
             )
-            staged = current.unionByName(staged, allowMissingColumns=False)
-        ordering = ["_origin"] + [f"_ord{i}" for i in range(len(order))]
-        merged = first_and_last_per_key(staged, key, ordering, kept, update).select(*cols)
+            staged = current.unionByName(staged)
+        merged = first_and_last_per_key(staged, key, ordering, kept, update).select(*columns)
         self._swap(merged, table)
 
     # -- dated loads -------------------------------------------------------------------------
