@@ -155,28 +155,28 @@ class Warehouse:
     def replace_partitions(self, df: DataFrame, table: str, column: str, values: list[str]) -> None:
         """Replace the partitions ``column = v`` for each ``v`` in ``values`` with the rows of ``df``.
 
-        Each listed partition is overwritten with a static partition spec, so a date whose load
-        is empty ends up empty; partitions not listed are untouched.
+        Each listed partition is first emptied with a static partition overwrite that selects no
+        rows (no data is scanned), then all of ``df``'s rows for the listed values are appended
+        in one pass. A listed date without rows therefore ends up empty, other partitions are
+        untouched, and a rerun (also after a failure between the steps) gives the same table.
         """
-        cols = [c for c in df.columns if c != column]
         if not self.exists(table):
             schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             self.create_table(table, schema, [column])
-        view = f"_encore_batch_{uuid.uuid4().hex[:10]}"
-        df.createOrReplaceTempView(view)
-        target_cols = [f.name for f in self.table(table).schema.fields if f.name != column]
-        select = ", ".join(_quote(c) for c in target_cols)
-        missing = set(target_cols) ^ set(cols)
+        target = self.table(table).schema.fields
+        data_fields = [f for f in target if f.name != column]
+        missing = {f.name for f in target} ^ set(df.columns)
         if missing:
             raise ValueError(f"columns differ from {table}: {sorted(missing)}")
-        try:
-            for v in values:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({_quote(column)} = '{v}') "
-                    f"SELECT {select} FROM {view} WHERE {_quote(column)} = '{v}'"
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in data_fields)
+        for v in values:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({_quote(column)} = '{v}') "
+                f"SELECT {empty} FROM range(0)"
+            )
+        batch = df.where(F.col(column).cast("string").isin(list(values)))
+        ordered = batch.select(*[f.name for f in data_fields], column)
+        ordered.write.mode("append").insertInto(self.name(table))
 
     # -- keyed storage -----------------------------------------------------------------------
     def write_keyed(

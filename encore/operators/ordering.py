@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import checkpoint_root
+
 
 def _names(cols: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -58,26 +60,29 @@ def dense_sequence(
     """Number rows ``start, start+1, ...`` in ``order`` without gaps, in parallel.
 
     Rows are range-partitioned on the ordering and sorted within each partition, so partition
-    ``p`` holds only rows ordered before those of ``p + 1``. A row's id is its position inside
-    its partition plus the number of rows in all earlier partitions. The per-partition counts
-    are one row per partition, so the offsets table is bounded by ``partitions`` and is safe to
-    broadcast. Both branches read the same range exchange, which Spark reuses, so the counts
-    and the positions come from one partitioning. Ties in ``order`` number in either order,
-    so pass an ordering that is total over the columns that matter.
+    ``p`` holds only rows ordered before those of ``p + 1``. That layout is checkpointed once
+    to the session's checkpoint folder: range bounds come from a sample, so recomputing it for
+    a second pass could place rows differently. A row's id is its position inside its
+    partition plus the number of rows in all earlier partitions. The per-partition counts are
+    one row per partition, so the offsets table is bounded by ``partitions`` and safe to
+    broadcast. Ties in ``order`` number in either order, so pass an ordering that is total over
+    the columns that matter.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    ordered = (
+    laid_out = (
         df.repartitionByRange(n, *_names(order))
         .sortWithinPartitions(*_names(order))
+        .checkpoint(eager=True)
         .withColumn("_part", F.spark_partition_id())
     )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     local = F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
-    numbered = ordered.withColumn("_local", local)
+    numbered = laid_out.withColumn("_local", local)
     return numbered.join(F.broadcast(offsets), "_part").select(
         (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long").alias(id_col), *cols
     )

@@ -79,9 +79,13 @@ def log_records(lines: DataFrame) -> DataFrame:
     return json_lines.parse_records(lines, LOG_FIELDS, keep=["file_path", "line_no"])
 
 
-def staged_events(lines: DataFrame) -> DataFrame:
-    """Log records at staging types: userId an int of digits, registration a whole bigint."""
-    return json_lines.stage_log_types(log_records(lines))
+def staged_events(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Log records at staging types: userId an int of digits, registration a whole bigint.
+
+    ``keep`` names the line columns carried along (default: file_path, line_no).
+    """
+    keep = ["file_path", "line_no"] if keep is None else keep
+    return json_lines.stage_log_types(json_lines.parse_records(lines, LOG_FIELDS, keep=keep))
 
 
 def scan_json_tree(spark: SparkSession, data_dir: str, root: str = LOG_ROOT) -> DataFrame:
@@ -112,9 +116,42 @@ def stage_json_paths(spark: SparkSession, data_dir: str, paths: list[tuple[str,
     return wh.table("staging_events")
 
 
-def dated_lines(lines: DataFrame, template: str, ds: str) -> DataFrame:
-    """Lines of the files that a dated path template names for ``ds``."""
-    return lines.where(F.col("file_path").rlike(glob_regex(render_dated(template, ds))))
+def template_date(path: "F.Column", template: str) -> "F.Column":
+    """The logical date a path template names a file for, or NULL when the path does not fit.
+
+    The template's ``{ds}`` (``YYYY-MM-DD``), ``{yyyy}``, ``{MM}`` and ``{dd}`` become capture
+    groups, ``*`` and ``?`` match within one folder; the parts must agree with ``{ds}``.
+    """
+    pieces, groups, i = [], [], 0
+    for token in re.split(r"(\{ds\}|\{yyyy\}|\{MM\}|\{dd\})", template):
+        if token == "{ds}":
+            pieces.append(r"(\d{4}-\d{2}-\d{2})")
+        elif token in ("{yyyy}", "{MM}", "{dd}"):
+            pieces.append(r"(\d{4})" if token == "{yyyy}" else r"(\d{2})")
+        else:
+            pieces.append(glob_regex(token)[1:-1])
+            continue
+        i += 1
+        groups.append((token, i))
+    regex = "^" + "".join(pieces) + "$"
+    names = dict(groups)
+    if "{ds}" not in names:
+        raise ValueError("a dated template needs {ds}")
+    ds = F.regexp_extract(path, regex, names["{ds}"])
+    ok = path.rlike(regex)
+    for token, start, width in (("{yyyy}", 1, 4), ("{MM}", 6, 2), ("{dd}", 9, 2)):
+        if token in names:
+            ok = ok & (F.regexp_extract(path, regex, names[token]) == F.substring(ds, start, width))
+    return F.when(ok, ds.try_cast("date"))
+
+
+def dated_lines(lines: DataFrame, template: str, dates: list[str]) -> DataFrame:
+    """Lines of the files that a dated path template names for one of ``dates``, with ``ds``.
+
+    One pass over the lines whatever the number of dates.
+    """
+    with_ds = lines.withColumn("ds", template_date(F.col("file_path"), template))
+    return with_ds.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))
 
 
 DATED_LOG_TEMPLATE = "landing/log_data/{yyyy}/{MM}/{ds}-events-*.json"
@@ -123,8 +160,8 @@ DATED_LOG_TEMPLATE = "landing/log_data/{yyyy}/{MM}/{ds}-events-*.json"
 def stage_dated(spark: SparkSession, data_dir: str, ds: str = "2018-12-24",
                 template: str = DATED_LOG_TEMPLATE) -> DataFrame:
     """Stage only the log files of one logical date into the ``ds`` partition of ``staging_events``."""
-    staged = staged_events(dated_lines(tables.log_lines(spark, data_dir), template, ds))
-    staged = staged.select(F.lit(ds).cast("date").alias("ds"), *staged.columns)
+    lines = dated_lines(tables.log_lines(spark, data_dir), template, [ds])
+    staged = staged_events(lines, keep=["ds", "file_path", "line_no"])
     wh = warehouse_for(spark, "stage_dated")
     wh.replace_partitions(staged, "staging_events", "ds", [ds])
     out = wh.table("staging_events")

@@ -149,7 +149,7 @@ def time_parts(df: DataFrame, column: str = "start_time") -> DataFrame:
 
 
 # -- catalog matching --------------------------------------------------------------------------
-def _left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, str]], right_cols: list[str]) -> DataFrame:
+def left_join_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, str]], right_cols: list[str]) -> DataFrame:
     """Left-join on equal keys; rows with a NULL key part skip the shuffle (NULL never matches).
 
     Without the split every NULL-keyed row would hash to one reducer of the join.
@@ -190,7 +190,7 @@ def match_catalog(play_rows: DataFrame, catalog: DataFrame, duration: str = "exa
     right = right.select("title", "artist_name", right_len, "song_id", "artist_id",
                          F.col("file_path").alias("catalog_file"))
     pairs = [(F.col("song"), "title"), (F.col("artist"), "artist_name"), (left_len, right_len)]
-    return _left_join(play_rows, right, pairs, ["song_id", "artist_id", "catalog_file"])
+    return left_join_keys(play_rows, right, pairs, ["song_id", "artist_id", "catalog_file"])
 
 
 def lowest_song_per_match(catalog: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def lookup_song(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each play at most one catalog match, the smallest song id; never changes the row count."""
     keys = lowest_song_per_match(catalog)
     pairs = [(F.col("song"), "title"), (F.col("artist"), "artist_name"), (F.col("length"), "duration")]
-    return _left_join(play_rows, keys, pairs, ["song_id", "artist_id"])
+    return left_join_keys(play_rows, keys, pairs, ["song_id", "artist_id"])
 
 
 def lookup_song_stored(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -220,12 +220,13 @@ def lookup_song_stored(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = stored.groupBy("title", "artist_name", "duration").agg(F.min("song_id").alias("song_id"))
     keys = keys.join(stored.select("song_id", "artist_id"), "song_id", "inner")
     pairs = [(F.col("song"), "title"), (F.col("artist"), "artist_name"), (F.col("length"), "duration")]
-    return _left_join(play_rows, keys, pairs, ["song_id", "artist_id"])
+    return left_join_keys(play_rows, keys, pairs, ["song_id", "artist_id"])
 
 
 # -- facts -------------------------------------------------------------------------------------
-def _fact_columns(df: DataFrame, songplay_id: Column, start_time: Column) -> DataFrame:
+def _fact_columns(df: DataFrame, songplay_id: Column, start_time: Column, extra: list[str] = ()) -> DataFrame:
     return df.select(
+        *extra,
         songplay_id.alias("songplay_id"),
         start_time.alias("start_time"),
         user_id("userId").alias("user_id"),
@@ -238,11 +239,14 @@ def _fact_columns(df: DataFrame, songplay_id: Column, start_time: Column) -> Dat
     )
 
 
-def fact_hashed(play_rows: DataFrame, catalog: DataFrame, duration: str = "exact") -> DataFrame:
-    """One fact per play and catalog match: MD5 id of session and second, second-resolution time."""
+def fact_hashed(play_rows: DataFrame, catalog: DataFrame, duration: str = "exact", extra: list[str] = ()) -> DataFrame:
+    """One fact per play and catalog match: MD5 id of session and second, second-resolution time.
+
+    ``extra`` names play columns carried in front of the fact columns (such as a load date).
+    """
     matched = match_catalog(play_rows, catalog, duration)
     start = times.epoch_ms_to_second("ts")
-    return _fact_columns(matched, md5_play_id(F.col("sessionId"), start), start)
+    return _fact_columns(matched, md5_play_id(F.col("sessionId"), start), start, extra)
 
 
 def fact_staged(play_rows: DataFrame, catalog: DataFrame, start: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions import times
 from encore.functions.ids import md5_play_id
 from encore.functions.numbers import to_scale, truncate_to_whole
-from encore.operators.ordering import dense_sequence
+from encore.operators.ordering import dense_sequence, position_in_order
 from encore.plans import star
 from encore.sources import tables
 from encore.sources.schemas import PLAY_LOG_COLUMNS
@@ -367,9 +367,7 @@ FROM play_log
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` plays in event order with their positions; a repeatable preview."""
     first = _plays(spark, data_dir).select(*PLAY_LOG_COLUMNS).orderBy(*star.EVENT_ORDER).limit(n)
-    return dense_sequence(first, star.EVENT_ORDER, "position", partitions=1).select(
-        F.col("position").cast("int"), *PLAY_LOG_COLUMNS
-    )
+    return position_in_order(first, star.EVENT_ORDER)
 
 
 PREVIEW_SQL = f"""
@@ -513,3 +511,36 @@ SELECT sessionId AS session_id, ts,
        md5(CAST(sessionId AS VARCHAR) || strftime({_SECOND_SQL}, '%Y-%m-%d %H:%M:%S')) AS songplay_id
 FROM (SELECT DISTINCT sessionId, ts FROM {_PLAYS_SQL})
 """
+
+
+def _asc(cols: list[str]) -> str:
+    return ", ".join(f'p."{c}" ASC NULLS FIRST' for c in cols)
+
+
+_STORED_MATCH_SQL = """
+(WITH s AS (SELECT song_id, title, artist_id,
+                   CAST(CAST(CAST(duration AS VARCHAR) AS DECIMAL(10,4)) AS DOUBLE) AS duration
+            FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_path) AS rn FROM song_catalog) WHERE rn = 1),
+      a AS (SELECT artist_id, artist_name
+            FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_path) AS rn FROM song_catalog) WHERE rn = 1),
+      st AS (SELECT s.song_id, s.title, s.artist_id, s.duration, a.artist_name FROM s JOIN a ON s.artist_id = a.artist_id),
+      k AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM st GROUP BY ALL)
+ SELECT k.title, k.artist_name, k.duration, k.song_id, st.artist_id FROM k JOIN st ON k.song_id = st.song_id)
+"""
+
+FACT_SONGPLAYS_LOOKUP_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_asc(star.EVENT_ORDER)}) AS songplay_id, p.ts AS start_time,
+       CASE WHEN regexp_full_match(p.userId, '[0-9]+') THEN TRY_CAST(p.userId AS INTEGER) END AS user_id,
+       p.level, m.song_id, m.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM {_PLAYS_SQL} p LEFT JOIN {_STORED_MATCH_SQL} m
+  ON p.song = m.title AND p.artist = m.artist_name AND p.length = m.duration
+"""
+
+FACT_SONGPLAYS_STAGED_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_asc(star.EVENT_ORDER)}, c.song_id ASC NULLS FIRST) - 1 AS songplay_id,
+       p.ts AS start_time,
+       CASE WHEN regexp_full_match(p.userId, '[0-9]+') THEN TRY_CAST(p.userId AS INTEGER) END AS user_id,
+       p.level, c.song_id, c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM {_PLAYS_SQL} p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration
+"""
