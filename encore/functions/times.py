@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """``1970-01-01 00:00:00`` as a ``timestamp_ntz``."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def epoch_ms_to_timestamp(ts: Column | str = "ts") -> Column:
     """Epoch milliseconds to a UTC ``timestamp_ntz``, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", _col(ts), EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ts), epoch())
 
 
 def epoch_ms_to_second(ts: Column | str = "ts") -> Column:
@@ -29,7 +33,7 @@ def epoch_ms_to_second(ts: Column | str = "ts") -> Column:
     integer division does, and the arithmetic stays in longs.
     """
     ts = _col(ts)
-    return F.timestamp_add("MILLISECOND", ts - ts % 1000, EPOCH)
+    return F.timestamp_add("MILLISECOND", ts - ts % 1000, epoch())
 
 
 def event_date(ts: Column | str = "ts") -> Column:
