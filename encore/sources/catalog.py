@@ -5,21 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.sources.json_lines import field_kind, field_value, is_record, typed_field, wrapped_variant
+from encore.sources.json_lines import _typed_columns, is_record, with_parsed, wrapped_variant
 from encore.sources.schemas import CATALOG_FIELDS
 
 
 def _typed(df: DataFrame, keep: list[str], wrapped: str) -> DataFrame:
-    values = df.select(
-        *keep, *[field_value(F.col(wrapped), name).alias(f"_v_{name}") for name, _ in CATALOG_FIELDS]
-    )
-    return values.select(
-        *keep,
-        *[
-            typed_field(F.col(f"_v_{n}"), field_kind(F.col(f"_v_{n}")), wire).alias(n)
-            for n, wire in CATALOG_FIELDS
-        ],
-    )
+    records = df.select(*keep, F.col(wrapped).alias("_w"))
+    return _typed_columns(records, keep, [(n, f"$[0]['{n}']", w) for n, w in CATALOG_FIELDS])
 
 
 def json_files(files: DataFrame, suffix: str = ".json") -> DataFrame:
@@ -34,8 +26,8 @@ def first_records(files: DataFrame) -> DataFrame:
     an object give no row; later lines are ignored.
     """
     first = json_files(files).select("path", F.substring_index("body", "\n", 1).alias("_line"))
-    wrapped = first.select("path", "_line", wrapped_variant("_line").alias("_w"))
-    return _typed(wrapped.where(is_record("_line", F.col("_w"))), ["path"], "_w")
+    parsed = with_parsed(first, "_line", ["path"])
+    return _typed(parsed.where(is_record("_line", F.col("_w"))), ["path"], "_w")
 
 
 def all_records(files: DataFrame) -> DataFrame:
@@ -46,12 +38,12 @@ def all_records(files: DataFrame) -> DataFrame:
     """
     parsed = json_files(files).select(
         "path",
-        F.filter(
-            F.transform(
-                F.split("body", "\n"),
-                lambda line: F.when(is_record(line, wrapped_variant(line)), wrapped_variant(line)),
+        F.transform(
+            F.filter(
+                F.transform(F.split("body", "\n"), lambda line: F.struct(line.alias("l"), wrapped_variant(line).alias("w"))),
+                lambda s: is_record(s["l"], s["w"]),
             ),
-            lambda v: v.isNotNull(),
+            lambda s: s["w"],
         ).alias("_records"),
     )
     exploded = parsed.select("path", F.posexplode("_records").alias("_pos", "_w"))
