@@ -149,27 +149,32 @@ def time_parts(df: DataFrame, column: str = "start_time") -> DataFrame:
 
 
 # -- catalog matching --------------------------------------------------------------------------
+NULL_KEY_SPREAD = 64
+
+
 def left_join_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, str]], right_cols: list[str]) -> DataFrame:
-    """Left-join on equal keys; rows with a NULL key part skip the shuffle (NULL never matches).
+    """Left-join on equal keys, one scan of each side; NULL never matches.
 
-    Without the split every NULL-keyed row would hash to one reducer of the join.
+    Rows with a NULL key part carry an extra join key, a hash of the row spread over
+    ``NULL_KEY_SPREAD`` values (0 for every other row and for the right side), so in a
+    shuffle join they do not all land on the one reducer that NULL hashes to.
     """
-    conds = [lk.alias(f"_k{i}") for i, (lk, _) in enumerate(pairs)]
-    keyed = left.select("*", *conds)
+    cols = left.columns
+    keys = [lk.alias(f"_k{i}") for i, (lk, _) in enumerate(pairs)]
+    keyed = left.select("*", *keys)
     has_keys = F.lit(True)
     for i in range(len(pairs)):
         has_keys = has_keys & F.col(f"_k{i}").isNotNull()
+    spread = F.when(has_keys, F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(NULL_KEY_SPREAD)))
+    keyed = keyed.withColumn("_kspread", spread.cast("int"))
     renamed = right.select(
         *[F.col(rk).alias(f"_r{i}") for i, (_, rk) in enumerate(pairs)],
+        F.lit(0).alias("_rspread"),
         *[F.col(c) for c in right_cols],
     )
     cond = [keyed[f"_k{i}"] == renamed[f"_r{i}"] for i in range(len(pairs))]
-    cols = left.columns
-    joined = keyed.where(has_keys).join(renamed, cond, "left").select(*cols, *right_cols)
-    missing = keyed.where(~has_keys).select(
-        *cols, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    )
-    return joined.unionByName(missing)
+    cond.append(keyed["_kspread"] == renamed["_rspread"])
+    return keyed.join(renamed, cond, "left").select(*cols, *right_cols)
 
 
 def match_catalog(play_rows: DataFrame, catalog: DataFrame, duration: str = "exact") -> DataFrame:
