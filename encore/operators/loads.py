@@ -32,17 +32,24 @@ class Warehouse:
 
     # -- namespace ---------------------------------------------------------------------------
     def create(self) -> "Warehouse":
-        """Create the database if it is missing and make it current."""
+        """Create the database if it is missing. Tables are always named with their database,
+        so the session's current database is left alone."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} LOCATION '{self.location}'"
         )
+        return self
+
+    def use(self) -> "Warehouse":
+        """Make the database the session's current one."""
         self.spark.catalog.setCurrentDatabase(self.database)
         return self
 
     def reset(self) -> "Warehouse":
         """Drop the database with all its tables, recreate it empty and make it current."""
+        if self.spark.catalog.currentDatabase() == self.database:
+            self.spark.catalog.setCurrentDatabase("default")
         self.spark.sql(f"DROP DATABASE IF EXISTS {_quote(self.database)} CASCADE")
-        return self.create()
+        return self.create().use()
 
     def name(self, table: str) -> str:
         return f"{_quote(self.database)}.{_quote(table)}"
