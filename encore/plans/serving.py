@@ -126,7 +126,7 @@ def first_line(ext: DataFrame, required: list[str]) -> dict:
     return head[0].asDict() if head else {c: None for c in required}
 
 
-def _first_line_any(ext: DataFrame, cols: list[str]) -> dict:
+def first_line_any(ext: DataFrame, cols: list[str]) -> dict:
     head = ext.orderBy(*LINE_ORDER).select(*cols).limit(1).collect()
     return head[0].asDict() if head else {c: None for c in cols}
 
@@ -159,7 +159,7 @@ def table_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the session-item lookup for the key of the extract's first line."""
     ext = _extract(spark, data_dir)
-    bound = _first_line_any(ext, ["session_id", "item_in_session"])
+    bound = first_line_any(ext, ["session_id", "item_in_session"])
     table = _serving_run(spark, data_dir, "session_item_hist")
     return session_item(table, bound["session_id"], bound["item_in_session"])
 
@@ -175,7 +175,7 @@ def query_user_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the song-listeners lookup for the title of the extract's first line."""
     ext = _extract(spark, data_dir)
-    bound = _first_line_any(ext, ["song"])
+    bound = first_line_any(ext, ["song"])
     table = _serving_run(spark, data_dir, "song_title")
     return song_listeners_of(table, bound["song"])
 

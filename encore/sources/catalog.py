@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.sources.json_lines import _typed_columns, is_record, with_parsed, wrapped_variant
+from encore.sources.json_lines import typed_columns, is_record, with_parsed, wrapped_variant
 from encore.sources.schemas import CATALOG_FIELDS
 
 
 def _typed(df: DataFrame, keep: list[str], wrapped: str) -> DataFrame:
     records = df.select(*keep, F.col(wrapped).alias("_w"))
-    return _typed_columns(records, keep, [(n, f"$[0]['{n}']", w) for n, w in CATALOG_FIELDS])
+    return typed_columns(records, keep, [(n, f"$[0]['{n}']", w) for n, w in CATALOG_FIELDS])
 
 
 def json_files(files: DataFrame, suffix: str = ".json") -> DataFrame:
