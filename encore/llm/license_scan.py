@@ -59,7 +59,7 @@ class NoticeIndex:
             for at, word in enumerate(text.tolist()):
                 self.postings.setdefault(word, []).append((n, at))
         # A notice needs its key phrase, so a text without its rarest word is settled at once.
-        self.needed = np.unique([max(key.tolist(), key=lambda w: (weights[w], w)) for key in self.keys]).astype(np.uint64)
+        self.needed = np.array([max(key.tolist(), key=lambda w: (weights[w], w)) for key in self.keys], np.uint64)
 
     def match(self, words: np.ndarray) -> dict[str, float]:
         """The share of each notice, by weight, that stands in ``words`` at its relative positions."""
