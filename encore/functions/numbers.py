@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text shapes accepted by the parsers below.
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def text_to_double(c: Column | str) -> Column:
 def text_to_whole_bigint(c: Column | str) -> Column:
     """A decimal or exponent text whose value is a whole number, as a bigint; else NULL."""
     c = _col(c)
-    exact = F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("decimal(38,6)"))
+    exact = F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("decimal(38,18)"))
     return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 

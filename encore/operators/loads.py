@@ -29,6 +29,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._snapshots: dict[str, list[str]] = {}
 
     # -- namespace ---------------------------------------------------------------------------
     def create(self) -> "Warehouse":
@@ -93,10 +94,15 @@ class Warehouse:
         """Empty the table and fill it with ``df``; reruns give the same table.
 
         The rows go to a new snapshot folder first, so ``df`` may read the table itself.
+        Columns must keep their names and types; drop the table first to change them.
         """
         self._swap(df, table)
 
     def _swap(self, df: DataFrame, table: str) -> None:
+        if self.exists(table):
+            stored, given = ({f.name: f.dataType for f in d.schema.fields} for d in (self.table(table), df))
+            if stored != given:
+                raise ValueError(f"columns differ from {table}: {sorted(set(map(str, stored.items())) ^ set(map(str, given.items())))}")
         folder = self._new_folder(table)
         df.write.format("parquet").mode("errorifexists").save(folder)
         if self.exists(table):
@@ -106,6 +112,16 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{folder}'"
             )
+        self._forget_old(table, folder)
+
+    def _forget_old(self, table: str, folder: str) -> None:
+        """Delete snapshots that this object wrote itself, all but the current and the one before,
+        which a reader may still be using."""
+        made = self._snapshots.setdefault(table, [])
+        made.append(folder)
+        while len(made) > 2:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
     # -- merges ------------------------------------------------------------------------------
     def insert_if_absent(
@@ -116,12 +132,15 @@ class Warehouse:
         ``columns`` are the stored columns (default: every batch column not only used for
         ordering). The batch is reduced to one row per key with a partial aggregate, keys
         already in the table are removed with a left anti join, and the rest is appended.
+        NULL counts as a key of its own, so reruns do not add it again.
         """
         columns = [c for c in batch.columns if c not in order or c in key] if columns is None else columns
         values = [c for c in columns if c not in key]
         first = first_per_key(batch, key, order, values).select(*columns)
         if self.exists(table):
-            first = first.join(self.table(table).select(*key), key, "left_anti")
+            known = self.table(table).select(*[F.col(k).alias(f"_known{i}") for i, k in enumerate(key)])
+            same = [first[k].eqNullSafe(known[f"_known{i}"]) for i, k in enumerate(key)]
+            first = first.join(known, same, "left_anti")
         self.append(first, table)
 
     def upsert(
@@ -193,14 +212,22 @@ class Warehouse:
         partition_key: list[str],
         clustering_key: list[str],
         buckets: int,
+        split_keys: bool = False,
     ) -> None:
         """Store rows grouped by partition key and sorted by clustering key.
 
         Rows are bucketed on the first partition-key column (Spark prunes buckets on one
         column) and sorted within buckets by the full key, so a lookup of one partition key
-        reads one bucket. Replaces the table.
+        reads one bucket. With ``split_keys``, for keys that can hold a large part of all rows,
+        rows are instead split into ranges of the full key, which may cut through one partition
+        key, and lookups skip files by their smallest and largest key. Replaces the table.
         """
         self.drop([table])
+        if split_keys:
+            keys = partition_key + clustering_key
+            ranges = df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys)
+            ranges.write.format("parquet").option("path", self._new_folder(table)).saveAsTable(self.name(table))
+            return
         (
             df.repartition(buckets, partition_key[0])
             .write.format("parquet")

@@ -100,11 +100,11 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     artists = catalog.select(
         "artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"
     ).distinct()
-    users = star.users_distinct(plays)
+    users = plays.select("userId", "firstName", "lastName", "gender", "level").distinct()
     return (
         repeated_keys(songs, "song_id", "songs")
         .unionByName(repeated_keys(artists, "artist_id", "artists"))
-        .unionByName(repeated_keys(users, "user_id", "users"))
+        .unionByName(repeated_keys(users, "userId", "users"))
     )
 
 
@@ -117,10 +117,9 @@ SELECT 'artists', artist_id, count(*)
 FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog)
 WHERE artist_id IS NOT NULL GROUP BY artist_id HAVING count(*) > 1
 UNION ALL
-SELECT 'users', CAST(user_id AS VARCHAR), count(*)
-FROM (SELECT DISTINCT CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END AS user_id,
-             firstName, lastName, gender, level FROM play_log WHERE page = 'NextSong')
-WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+SELECT 'users', userId, count(*)
+FROM (SELECT DISTINCT userId, firstName, lastName, gender, level FROM play_log WHERE page = 'NextSong')
+WHERE userId IS NOT NULL GROUP BY userId HAVING count(*) > 1
 """
 
 

@@ -77,17 +77,17 @@ def song_listeners(ext: DataFrame) -> DataFrame:
     return t.select("song", "user_id", "first_name", "last_name")
 
 
-# name -> (builder, partition key, clustering key)
+# name -> (builder, partition key, clustering key, whether one key can hold a large part of the rows)
 SERVING_TABLES = {
-    "session_item_hist": (session_items, ["session_id"], ["item_in_session"]),
-    "user_session_hist": (user_sessions, ["user_id", "session_id"], ["item_in_session"]),
-    "song_title": (song_listeners, ["song"], ["user_id"]),
+    "session_item_hist": (session_items, ["session_id"], ["item_in_session"], False),
+    "user_session_hist": (user_sessions, ["user_id", "session_id"], ["item_in_session"], True),
+    "song_title": (song_listeners, ["song"], ["user_id"], True),
 }
 
 
 def write_serving_table(wh: Warehouse, ext: DataFrame, name: str, buckets: int) -> DataFrame:
-    build, pk, ck = SERVING_TABLES[name]
-    wh.write_keyed(build(ext), name, pk, ck, buckets)
+    build, pk, ck, split_keys = SERVING_TABLES[name]
+    wh.write_keyed(build(ext), name, pk, ck, buckets, split_keys)
     return wh.table(name)
 
 
@@ -160,24 +160,24 @@ def query_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the session-item lookup for the key of the extract's first line."""
     ext = _extract(spark, data_dir)
     bound = first_line_any(ext, ["session_id", "item_in_session"])
-    table = _serving_run(spark, data_dir, "session_item_hist")
-    return session_item(table, bound["session_id"], bound["item_in_session"])
+    asked = ext.where(F.col("session_id") == F.lit(bound["session_id"]))
+    return session_item(session_items(asked), bound["session_id"], bound["item_in_session"])
 
 
 def query_user_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the user-session lookup for the first extract line with a user and a session."""
     ext = _extract(spark, data_dir)
     bound = first_line(ext, ["user_id", "session_id"])
-    table = _serving_run(spark, data_dir, "user_session_hist")
-    return user_session(table, bound["user_id"], bound["session_id"])
+    asked = ext.where(F.col("session_id") == F.lit(bound["session_id"]))
+    return user_session(user_sessions(asked), bound["user_id"], bound["session_id"])
 
 
 def query_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the song-listeners lookup for the title of the extract's first line."""
     ext = _extract(spark, data_dir)
     bound = first_line_any(ext, ["song"])
-    table = _serving_run(spark, data_dir, "song_title")
-    return song_listeners_of(table, bound["song"])
+    asked = ext.where(F.col("song") == F.lit(bound["song"]))
+    return song_listeners_of(song_listeners(asked), bound["song"])
 
 
 # -- quoted CSV sink ---------------------------------------------------------------------------

@@ -148,8 +148,12 @@ def template_date(path: "F.Column", template: str) -> "F.Column":
 def dated_lines(lines: DataFrame, template: str, dates: list[str]) -> DataFrame:
     """Lines of the files that a dated path template names for one of ``dates``, with ``ds``.
 
-    One pass over the lines whatever the number of dates.
+    One pass over the lines whatever the number of dates. The range of paths between the first and
+    the last date goes to the scan, which then skips data of other dates.
     """
+    starts = sorted(re.split(r"[*?]", render_dated(template, d))[0] for d in dates)
+    if starts:
+        lines = lines.where((F.col("file_path") >= starts[0]) & (F.col("file_path") < starts[-1] + "\U0010ffff"))
     with_ds = lines.withColumn("ds", template_date(F.col("file_path"), template))
     return with_ds.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))
 

@@ -155,17 +155,19 @@ NULL_KEY_SPREAD = 64
 def left_join_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, str]], right_cols: list[str]) -> DataFrame:
     """Left-join on equal keys, one scan of each side; NULL never matches.
 
-    Rows with a NULL key part carry an extra join key, a hash of the row spread over
+    Rows with a NULL key part carry an extra join key, a hash of the event spread over
     ``NULL_KEY_SPREAD`` values (0 for every other row and for the right side), so in a
     shuffle join they do not all land on the one reducer that NULL hashes to.
     """
     cols = left.columns
+    # Narrow columns only: hashing whole rows would make every query read every column.
+    event = [c for c in ("ts", "sessionId", "itemInSession") if c in cols] or cols
     keys = [lk.alias(f"_k{i}") for i, (lk, _) in enumerate(pairs)]
     keyed = left.select("*", *keys)
     has_keys = F.lit(True)
     for i in range(len(pairs)):
         has_keys = has_keys & F.col(f"_k{i}").isNotNull()
-    spread = F.when(has_keys, F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(NULL_KEY_SPREAD)))
+    spread = F.when(has_keys, F.lit(0)).otherwise(F.pmod(F.xxhash64(*event), F.lit(NULL_KEY_SPREAD)))
     keyed = keyed.withColumn("_kspread", spread.cast("int"))
     renamed = right.select(
         *[F.col(rk).alias(f"_r{i}") for i, (_, rk) in enumerate(pairs)],

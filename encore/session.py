@@ -14,8 +14,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and checkpoints below it, so on a cluster it must be a shared
-    file system. Only when the session names none (a local test session) does this pick a
-    fresh local folder and register it as the session's checkpoint directory.
+    file system. Only when a local session names none, as in tests, does this pick a fresh
+    local folder and register it as the session's checkpoint directory; on a cluster, where
+    executors would each write to their own disk, a missing setting is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     try:
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None or not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="encore-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if context is not None and context.getCheckpointDir() is None:

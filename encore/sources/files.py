@@ -3,40 +3,43 @@
 The parsers in this package work on DataFrames of lines (``file_path``, ``line_no``, ``line``)
 or of whole files (``path``, ``body``), so they run the same on a landing folder and on lines
 that another system already captured. These readers produce those shapes from a folder.
-Each file is read whole by one task (``wholetext``), which bounds a single file by executor
-memory; daily log files and one-song catalog files are far below that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    )
-
-
 def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Every file below ``root`` whose name matches ``pattern``, as (path, body)."""
-    return _whole_files(spark, root, pattern)
+    """Every file below ``root`` whose name matches ``pattern``, as (path, body).
+
+    A file becomes one row, so this is for small files such as the catalog's, not for logs.
+    Empty files give no row.
+    """
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """Every line of every matching file below ``root``, at any depth, as (file_path, line_no, line).
 
-    A final line break ends the last line rather than starting an empty one, and an empty file
-    has no lines.
+    Large files are read in blocks by several tasks. A line's number is its place in its block
+    plus the lines of the file's earlier blocks. A final line break ends the last line rather
+    than starting an empty one, and an empty file has no lines.
     """
-    files = _whole_files(spark, root, pattern)
-    body = F.regexp_replace("body", r"\r?\n\z", "")
-    lines = F.when(F.col("body") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n"))
-    return files.select(
-        F.col("path").alias("file_path"), F.posexplode(lines).alias("_pos", "line")
-    ).select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    before = before.select("file_path", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    in_block = F.row_number().over(Window.partitionBy("file_path", "_block").orderBy("_place"))
+    return (
+        lines.withColumn("_in_block", in_block)
+        .join(before, ["file_path", "_block"])
+        .select("file_path", (F.col("_before") + F.col("_in_block")).cast("int").alias("line_no"), "line")
+    )

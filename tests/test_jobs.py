@@ -103,7 +103,10 @@ def test_stream_restart_adds_nothing(spark):
     facts = incremental.facts(wh)
     assert facts.count() == 3
     assert facts.where(F.col("song_id") == "SO1").count() == 2
-    assert [tuple(r) for r in wh.table("users").collect()] == [(7, "F", "L", "F", "paid")]
+    assert [tuple(r) for r in incremental.users(wh).collect()] == [(7, "F", "L", "F", "paid")]
+    _landing(landing, "late", [_play(3, 0, 1541106999999, "7", "free")])
+    incremental.run_incremental(spark, landing, catalog, wh, checkpoint)
+    assert [r.level for r in incremental.users(wh).collect()] == ["paid"]
 
 
 def test_stage_dated_rerun_same_rows(spark):
