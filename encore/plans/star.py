@@ -9,7 +9,7 @@ and return DataFrames; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import times
@@ -182,13 +182,16 @@ def left_join_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[Column,
 def match_catalog(play_rows: DataFrame, catalog: DataFrame, duration: str = "exact") -> DataFrame:
     """Left-join plays to every catalog row with equal title, artist name and duration.
 
-    ``duration`` is ``exact`` (equal doubles) or ``whole_seconds`` (equal after dropping the
-    fraction toward zero). Several matches multiply the play; none leaves NULLs. Adds
+    ``duration`` is ``exact`` (equal doubles), ``stored_scale`` (the catalog's rounded to the 4
+    decimals of the songs table) or ``whole_seconds`` (equal after dropping the fraction toward zero). Several matches multiply the play; none leaves NULLs. Adds
     ``song_id``, ``artist_id`` and ``catalog_file``.
     """
     if duration == "exact":
         left_len, right_len = F.col("length"), "duration"
         right = catalog
+    elif duration == "stored_scale":
+        left_len, right_len = F.col("length"), "_stored"
+        right = catalog.withColumn("_stored", to_scale("duration", 10, 4).cast("double"))
     elif duration == "whole_seconds":
         left_len, right_len = whole_seconds("length"), "_whole"
         right = catalog.withColumn("_whole", whole_seconds("duration"))
@@ -282,3 +285,49 @@ def fact_default(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def user_id_missing() -> Column:
     """True for rows whose textual user id does not parse as an int."""
     return user_id("userId").isNull()
+
+
+# -- level history and duration rules ----------------------------------------------------------
+def users_history(play_rows: DataFrame) -> DataFrame:
+    """One row per listener and unbroken span at one level, with the span's first and last play.
+
+    Spans are first found within each hour and then joined across hours, so an account with a
+    large part of all plays is spread over many tasks.
+    """
+    hour = F.floor(F.col("ts") / 3_600_000)
+    order = ["ts", "sessionId", "itemInSession", "file_path", "level"]
+    known = with_user_id(play_rows).where(F.col("user_id").isNotNull()).select("user_id", hour.alias("hour"), *order)
+
+    def runs(df: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*by)
+        turned = df.withColumn("_turn", (~F.col("level").eqNullSafe(F.lag("level").over(w)) | (F.row_number().over(w) == 1)).cast("int"))
+        return turned.withColumn("span_no", F.sum("_turn").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+
+    hourly = runs(known, ["user_id", "hour"], order).groupBy("user_id", "hour", F.col("span_no").alias("part"))
+    hourly = hourly.agg(F.first("level").alias("level"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    spans = runs(hourly, ["user_id"], ["hour", "part"]).groupBy("user_id", "span_no")
+    return spans.agg(F.first("level").alias("level"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def duration_rules(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each duration rule of ``match_catalog``: all plays, those with a match, and the fact rows.
+
+    Plays and songs are counted per key before they are joined, so popular songs multiply nothing.
+    """
+    rules = ["exact", "stored_scale", "whole_seconds"]
+
+    def keyed(df: DataFrame, title: str, artist: str, lengths: list[Column], count: str) -> DataFrame:
+        options = F.array(*[F.struct(F.lit(r).alias("rule"), n.cast("double").alias("seconds")) for r, n in zip(rules, lengths)])
+        rows = df.select(F.col(title).alias("title"), F.col(artist).alias("artist"), F.explode(options).alias("o"))
+        return rows.groupBy("o.rule", "title", "artist", "o.seconds").agg(F.count(F.lit(1)).alias(count))
+
+    length, duration = F.col("length"), F.col("duration")
+    played = keyed(play_rows, "song", "artist", [length, length, whole_seconds(length)], "plays")
+    songs = keyed(catalog, "title", "artist_name", [duration, to_scale(duration, 10, 4), whole_seconds(duration)], "songs")
+    counted = played.join(songs, ["rule", "title", "artist", "seconds"], "left").groupBy("rule").agg(
+        F.sum("plays").alias("plays"),
+        F.sum(F.when(F.col("songs").isNotNull(), F.col("plays"))).alias("matched_plays"),
+        F.sum(F.col("plays") * F.coalesce("songs", F.lit(1))).alias("fact_rows"),
+    )
+    all_rules = play_rows.sparkSession.createDataFrame([(r,) for r in rules], "rule string")
+    return all_rules.join(counted, "rule", "left").fillna(0)

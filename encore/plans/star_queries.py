@@ -544,3 +544,38 @@ SELECT row_number() OVER (ORDER BY {_asc(star.EVENT_ORDER)}, c.song_id ASC NULLS
 FROM {_PLAYS_SQL} p LEFT JOIN song_catalog c
   ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration
 """
+
+
+def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with history: one row per listener and span at one level."""
+    return star.users_history(_plays(spark, data_dir))
+
+
+DIM_USERS_HISTORY_SQL = f"""
+WITH p AS (SELECT *, {_USER_ID_SQL} AS user_id FROM {_PLAYS_SQL} WHERE {_USER_ID_SQL} IS NOT NULL),
+t AS (SELECT *, CASE WHEN level IS NOT DISTINCT FROM lag(level) OVER w AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS turn
+      FROM p WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, file_path, level)),
+s AS (SELECT *, sum(turn) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, file_path, level
+                                ROWS UNBOUNDED PRECEDING) AS span_no FROM t)
+SELECT user_id, CAST(span_no AS INTEGER) AS span_no, any_value(level) AS level, min(ts) AS first_ts, max(ts) AS last_ts
+FROM s GROUP BY user_id, span_no
+"""
+
+
+def duration_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many plays find a catalog song under each duration rule."""
+    return star.duration_rules(_plays(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+DURATION_RULE_REPORT_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS play FROM {_PLAYS_SQL}),
+r AS (SELECT unnest(['exact', 'stored_scale', 'whole_seconds']) AS rule),
+m AS (SELECT rule, play, count(c.song_id) AS songs FROM r CROSS JOIN p LEFT JOIN song_catalog c
+      ON c.title = p.song AND c.artist_name = p.artist AND CASE rule
+         WHEN 'exact' THEN c.duration = p.length
+         WHEN 'stored_scale' THEN CAST(CAST(CAST(c.duration AS VARCHAR) AS DECIMAL(10,4)) AS DOUBLE) = p.length
+         ELSE trunc(c.duration) = trunc(p.length) END
+      GROUP BY rule, play)
+SELECT rule, count(*) AS plays, count(*) FILTER (songs > 0) AS matched_plays, CAST(sum(greatest(songs, 1)) AS BIGINT) AS fact_rows
+FROM m GROUP BY rule
+"""
