@@ -77,6 +77,6 @@ def without_repeated_lines(docs: DataFrame, passage_words: int = 50, id_col: str
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document of the folder with the lines that it keeps, and how many characters went."""
+    """Every document of the folder with what is left of its text: ``doc_id, text``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs)
