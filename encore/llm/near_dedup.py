@@ -3,7 +3,8 @@
 DartMinHash throws darts at each element of a document: a random process seeded by the element gives
 their ranks and coordinates, and the earliest dart of each coordinate is the signature. Only about
 ``k ln k`` darts are thrown per document, however long it is. Documents that agree in a band of
-coordinates are candidates, which are then compared exactly.
+coordinates are candidates, which are then compared exactly: first with a few centres of their bucket,
+which joins copies into classes, then, where a bucket still holds several classes, across those.
 """
 
 from __future__ import annotations
@@ -138,15 +139,29 @@ def sketch(docs: DataFrame, count_repeats: bool, id_col: str, text_col: str) ->
     return map_batches(rows, run, schema)
 
 
-def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of ``texts (node, weight, bands)`` that may be similar, without all pairs of a bucket.
-
-    Every member of a bucket meets the member with the largest buckets overall, which is the text
-    that the others were copied from if there is one, and two more that differ from band to band.
-    """
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """``(bucket, node, weight, size)``: the ``texts (node, weight, bands)`` in each band that several share."""
     placed = texts.select("node", "weight", F.explode("bands").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = stored(placed.join(stored(buckets, "buckets"), "bucket"), "bucket-members")
+    return stored(placed.join(stored(buckets, "buckets"), "bucket"), "bucket-members")
+
+
+def _meetings(members: DataFrame, centre: str, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different texts, a member and its ``centre``, whose weights allow the similarity."""
+    close = F.least("weight", f"{centre}.weight") >= similarity * F.greatest("weight", f"{centre}.weight")
+    return (
+        members.filter((F.col("node") != F.col(f"{centre}.node")) & close)
+        .select(F.least("node", f"{centre}.node").alias("a"), F.greatest("node", f"{centre}.node").alias("b"))
+        .distinct()
+    )
+
+
+def centre_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` that may be similar: every member of a bucket with up to three centres of it.
+
+    The centres are the member with the largest buckets overall, which is the text that the others
+    were copied from if there is one, and two more that differ from band to band.
+    """
     support = stored(members.groupBy("node").agg(F.sum("size").alias("support")), "support")
     by_chance = F.struct(F.xxhash64("node", "bucket").alias("order"), "node", "weight")
     centres = (
@@ -159,14 +174,7 @@ def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
         )
         .select("bucket", F.array_distinct(F.array(*[F.struct(f"{c}.node", f"{c}.weight") for c in ("hub", "low", "high")])).alias("centres"))
     )
-    close = F.least("weight", "c.weight") >= similarity * F.greatest("weight", "c.weight")
-    return (
-        members.join(stored(centres, "centres"), "bucket")
-        .select("node", "weight", F.explode("centres").alias("c"))
-        .filter((F.col("node") != F.col("c.node")) & close)
-        .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
-        .distinct()
-    )
+    return _meetings(members.join(stored(centres, "centres"), "bucket").select("node", "weight", F.explode("centres").alias("c")), "c", similarity)
 
 
 def _element_sets(rows: DataFrame, count_repeats: bool) -> DataFrame:
@@ -200,6 +208,38 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return map_batches(both.select("a", "b", "of_a", "of_b"), run, "a long, b long")
 
 
+def linked_classes(members: DataFrame, links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``(node, root)`` of the classes that ``links`` and all other links within buckets make.
+
+    A bucket whose members are all of one class has nothing left to find. In the others some
+    members, four times as many each round, meet all members of other classes and then leave the
+    bucket, until one class is left in it. So no link between members of a bucket is missed, and
+    those within a class are never listed.
+    """
+    roots = connected_components(links)
+    left, meeting = members.select("bucket", "node", "weight"), 8
+    while True:
+        placed = left.join(roots, "node", "left").select("bucket", "node", "weight", F.coalesce("root", "node").alias("root"))
+        order = F.xxhash64("node", "bucket")
+        several = (
+            placed.groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("size"), F.min(order).alias("next"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .filter("low <> high")
+        )
+        leaves = (order == F.col("next")) | (F.pmod(order, F.col("size")) < meeting)
+        open_buckets = placed.join(several, "bucket").select("bucket", "node", "weight", "root", leaves.alias("leaves"))
+        open_buckets = stored(open_buckets, "open-buckets")
+        if open_buckets.isEmpty():
+            return roots
+        leaving = open_buckets.filter("leaves").select("bucket", F.struct("node", "weight", "root").alias("c"))
+        pairs = _meetings(open_buckets.join(leaving, "bucket").filter("root <> c.root"), "c", similarity)
+        found = stored(similar_pairs(pairs, sets, similarity), "further-links")
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected_components(links)
+        left, meeting = open_buckets.filter("not leaves").select("bucket", "node", "weight"), 4 * meeting
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.8, count_repeats: bool = False, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -221,8 +261,9 @@ def near_duplicates(
         .withColumn("node", F.col("first.row")),
         "distinct-texts",
     )
-    pairs = stored(candidate_pairs(texts, similarity), "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+    members = bucket_members(texts)
+    pairs = stored(centre_pairs(members, similarity), "candidate-pairs")
+    wanted = members.select("node").distinct().join(texts, "node")
     wanted = stored(wanted.select("node", F.col("first.doc_id").alias("wanted_id"), F.col("first.text_hash").alias("wanted_hash")), "candidates")
     whole = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("string").alias("text"))
     found = whole.join(
@@ -231,7 +272,7 @@ def near_duplicates(
     )
     sets = _element_sets(found.select("node", "text"), count_repeats)
     sets = stored(sets.groupBy("node").agg(F.first("elements").alias("elements")), "element-sets")
-    roots = connected_components(similar_pairs(pairs, sets, similarity))
+    roots = linked_classes(members, stored(similar_pairs(pairs, sets, similarity), "similar-pairs"), sets, similarity)
 
     placed = stored(texts.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root")), "text-roots")
     classes = placed.groupBy("root").agg(F.min("first").alias("kept"))
