@@ -214,7 +214,8 @@ def linked_classes(members: DataFrame, links: DataFrame, sets: DataFrame, simila
     A bucket whose members are all of one class has nothing left to find. In the others some
     members, four times as many each round, meet all members of other classes and then leave the
     bucket, until one class is left in it. So no link between members of a bucket is missed, and
-    those within a class are never listed.
+    those within a class are never listed. The price: where many texts fall just short of
+    ``similarity``, the comparisons grow with the square of their number.
     """
     roots = connected_components(links)
     left, meeting = members.select("bucket", "node", "weight"), 8
