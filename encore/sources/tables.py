@@ -33,3 +33,8 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw catalog files: (path, body)."""
     return read_table(spark, data_dir, "catalog_files")
+
+
+def landing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalog files of the songs in the landed log: (path, body)."""
+    return read_table(spark, data_dir, "landing_catalog")

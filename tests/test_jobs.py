@@ -114,3 +114,31 @@ def test_stage_dated_rerun_same_rows(spark):
     a = _rows(staging.stage_dated(spark, data))
     b = _rows(staging.stage_dated(spark, data))
     assert a == b and len(a) > 0
+
+
+def _song(song_id, title, duration=100.0):
+    # Made-up catalog record for the test.
+    return json.dumps({"num_songs": 1, "artist_id": "AR1", "artist_name": "A", "artist_location": "", "song_id": song_id,
+                       "title": title, "duration": duration, "year": 2000})
+
+
+def test_staged_plays_meet_every_catalog_match(spark, tmp_path):
+    day = lambda d: f"landing/log_data/2018/12/2018-12-{d}-events-000.json"
+    lines = [
+        (day("01"), 1, json.dumps(_play(1, 0, 1543802028179, "7", "free"))),
+        (day("01"), 2, json.dumps(_play(1, 1, 1543802028900, "7", "free", song="None"))),
+        (day("02"), 1, json.dumps(_play(2, 0, 1543902028179, "8", "paid", song="Twice"))),
+        (day("03"), 1, json.dumps(_play(3, 0, 1543992028179, "8", "paid") | {"page": "Home"})),
+        (day("03"), 2, "{broken"),
+    ]
+    bodies = [("a.json", _song("S1", "S") + "\n" + _song("S2", "Twice")), ("b.json", _song("S3", "Twice")), ("c.txt", _song("S4", "S"))]
+    log = spark.createDataFrame(lines, "file_path string, line_no int, line string")
+    catalog = spark.createDataFrame(bodies, "path string, body string")
+    wh = _wh(spark, "staged")
+    assert dict(map(tuple, jobs.staged_star(wh, log, catalog).collect())) == {"songplays": 4, "users": 2, "songs": 3, "artists": 1, "time": 2}
+    facts = wh.table("songplays").collect()
+    assert sorted(r.songplay_id for r in facts) == [0, 1, 2, 3]
+    assert sorted((r.session_id, r.song_id or "") for r in facts) == [(1, ""), (1, "S1"), (2, "S2"), (2, "S3")]
+    report = jobs.partition_counts(log, catalog, str(tmp_path / "facts"))
+    assert sorted((str(r.ds), *r[1:]) for r in report.collect()) == [
+        ("2018-12-01", 2, 2, True), ("2018-12-02", 1, 2, False), ("2018-12-03", 0, 0, True)]
