@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import serving, staging
+from encore.plans import loading, serving, staging
 
 HEADER = "artist,auth,firstName,gender,itemInSession,lastName,length,level,location,method,page,registration,sessionId,song,status,ts,userId"
 # Made-up log lines. Two files; the second corrects a play of the first.
@@ -96,3 +96,15 @@ def test_csv_fields_are_filtered_cut_and_typed(spark, folder):
 
 def test_manifest_counts_lines_and_records(spark, folder):
     _same(staging.file_manifest(spark, folder), [("landing/log_data/x.json", 6, 3), ("landing/log_data/y.json", 1, 0)])
+
+
+def test_merges_keep_the_last_line_and_replacing_leaves_one_copy(spark, tmp_path):
+    play = "Ann,In,{},F,0,Li,1,free,,PUT,NextSong,1,5,{},200,1,{}"
+    files = {"event_data/2018-12-31-events-000.csv": [("Old", "S", 7), ("Only", "T", 7), ("No", "S", "")],
+             "event_data/2019-01-02-events-000.csv": [("Mid", "S", 7), ("New", "S", 7), ("Al", "S", 2)]}
+    rows = [(f, i, line) for f, plays in files.items() for i, line in enumerate([HEADER, *(play.format(*p) for p in plays)], 1)]
+    spark.createDataFrame(rows, "file_path string, line_no int, line string").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    _same(loading.upsert_rows(spark, str(tmp_path)), [("S", 7, "New", "Li"), ("T", 7, "Only", "Li"), ("S", 2, "Al", "Li")])
+    songs = [("A1", "Ann", None), ("A1", "Ann", None), ("A1", "Ann", ""), ("A2", "Bob", "Rome")]
+    spark.createDataFrame(songs, "artist_id string, artist_name string, artist_location string").write.parquet(str(tmp_path / "song_catalog.parquet"))
+    _same(loading.load_replace(spark, str(tmp_path)), [("A1", "Ann", None), ("A1", "Ann", ""), ("A2", "Bob", "Rome")])
