@@ -70,7 +70,6 @@ def test_json_records_edge_lines(spark):
 
 
 def test_json_rejects_edge_lines(spark):
-    """Kinds decide rejects: an integer too large for its column is still a JSON integer."""
     df = spark.createDataFrame(
         [("f.json", i + 1, line) for i, line in enumerate(EDGE_LINES)], "file_path string, line_no int, line string"
     )
@@ -83,9 +82,17 @@ def test_json_rejects_edge_lines(spark):
         8: "malformed",
         9: "malformed",
         10: "bad_value:artist",
+        11: "bad_value:itemInSession",
     }
 
 
+def test_integers_out_of_range_are_rejects(spark):
+    values = ['"status":2147483647', '"status":2147483648', '"ts":2147483648', '"userId":"2147483648"', '"userId":"12"', '"userId":""', '"status":null']
+    df = spark.createDataFrame([(i, "{" + v + "}") for i, v in enumerate(values)], "line_no int, line string")
+    got = {r.line_no: r.reason for r in json_lines.reject_reasons(df, LOG_FIELDS).collect()}
+    assert got == {1: "bad_value:status", 3: "bad_value:userId"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_log_lines_match_python(spark, folder):
     data = compare.data_dir(folder)
