@@ -45,42 +45,45 @@ def phrase_starts(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 
 class NoticeIndex:
-    """Postings ``word -> (notice, position)``, with weights for words that few documents use."""
+    """The places of the words of each notice, from the word that the fewest documents use."""
 
-    def __init__(self, notices: list[tuple[str, str, str]], weights: dict[int, float], rare_words: int) -> None:
+    def __init__(self, notices: list[tuple[str, str, str]], weights: dict[int, float]) -> None:
         self.labels = [label for label, _, _ in notices]
         self.texts = [_hashes(text) for _, text, _ in notices]
         self.keys = [_hashes(phrase) for _, _, phrase in notices]
         self.weights = [np.array([weights[int(w)] for w in text]) for text in self.texts]
-        self.rare_words = rare_words
-        self.order = sorted(weights, key=lambda w: (-weights[w], w))
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        for n, text in enumerate(self.texts):
-            for at, word in enumerate(text.tolist()):
-                self.postings.setdefault(word, []).append((n, at))
+        self.orders = [np.argsort(-w, kind="stable").tolist() for w in self.weights]
         # A notice needs its key phrase, so a text without its rarest word is settled at once.
         self.needed = np.array([max(key.tolist(), key=lambda w: (weights[w], w)) for key in self.keys], np.uint64)
 
-    def match(self, words: np.ndarray) -> dict[str, float]:
-        """The share of each notice, by weight, that stands in ``words`` at its relative positions."""
-        present = set(words[np.isin(words, np.array(self.order, np.uint64))].tolist())
-        found: dict[str, float] = {}
-        begins: dict[int, list[np.ndarray]] = {}
-        for word in [w for w in self.order if w in present][: self.rare_words]:
-            places = np.flatnonzero(words == np.uint64(word))
-            for notice, at in self.postings[word]:
-                begins.setdefault(notice, []).append(places - at)
-        for notice, starts in begins.items():
-            if not len(phrase_starts(words, self.keys[notice])):
-                continue
-            start = np.unique(np.concatenate(starts))
-            share = np.zeros(len(start))
-            for i, (word, weight) in enumerate(zip(self.texts[notice], self.weights[notice])):
+    def share(self, words: np.ndarray, notice: int) -> float:
+        """The largest share of a notice, by weight, that stands in ``words`` at its relative positions.
+
+        Rare words propose where the notice may start. A start that none of them proposed holds at
+        most the words that are left, so the search ends when those cannot beat the best start.
+        """
+        text, weights = self.texts[notice], self.weights[notice]
+        best, left = 0.0, float(weights.sum())
+        for rare in self.orders[notice]:
+            if left <= best:
+                break
+            start = np.flatnonzero(words == text[rare]) - rare
+            found = np.zeros(len(start))
+            for i, (word, weight) in enumerate(zip(text, weights)):
                 at = start + i
                 inside = (at >= 0) & (at < len(words))
-                share[inside] += weight * (words[at[inside]] == word)
-            label = self.labels[notice]
-            found[label] = max(found.get(label, 0.0), float(share.max() / self.weights[notice].sum()))
+                found[inside] += weight * (words[at[inside]] == word)
+            best = max(best, float(found.max(initial=0.0)))
+            left -= float(weights[rare])
+        return best / float(weights.sum())
+
+    def match(self, words: np.ndarray) -> dict[str, float]:
+        """The best share of each label's notices among those whose key phrase stands in ``words``."""
+        found: dict[str, float] = {}
+        for notice in np.flatnonzero(np.isin(self.needed, words)).tolist():
+            if len(phrase_starts(words, self.keys[notice])):
+                label = self.labels[notice]
+                found[label] = max(found.get(label, 0.0), self.share(words, notice))
         return found
 
 
@@ -89,7 +92,6 @@ def scan_licenses(
     phrases: dict[str, str] = PHRASES,
     notices: list[tuple[str, str, str]] = NOTICES,
     threshold: float = 0.6,
-    rare_words: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -99,8 +101,8 @@ def scan_licenses(
     ``last_word`` (the first and last of their starts, words counted from 0), ``base_labels`` (of the
     phrases), ``labels`` (also of notices) and ``score``. Labels are distinct, sorted and joined by
     commas. A notice counts if its key phrase stands in the text and at least ``threshold`` of its
-    words, weighted by rarity in the corpus, are in place; places come from the text's ``rare_words``
-    rarest licence words. ``score`` is the best share of a notice in place, 1 if a phrase is there.
+    words, weighted by rarity in the corpus, are in place, whatever other notices the text holds. ``score``
+    is the best share of a notice in place, 1 if a phrase is there.
 
     NULL counts as empty: no words, no labels, score 0. Repeated rows each get their row; an empty
     table gives no rows; other columns are not read.
@@ -128,7 +130,7 @@ def scan_licenses(
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices, weights, rare_words)
+        index = NoticeIndex(notices, weights)
         named = [(_hashes(phrase), label) for phrase, label in phrases.items()]
         for batch in batches:
             rows = []
@@ -137,7 +139,7 @@ def scan_licenses(
                     places = [(phrase_starts(words, phrase), label) for phrase, label in named]
                     base = {label for starts, label in places if len(starts)}
                     starts = np.concatenate([s for s, _ in places])
-                    shares = index.match(words) if np.isin(index.needed, words).any() else {}
+                    shares = index.match(words)
                     labels = base | {label for label, share in shares.items() if share >= threshold}
                     ends = (int(starts.min()), int(starts.max())) if base else (None, None)
                     score = 1.0 if base else max(shares.values(), default=0.0)

@@ -245,3 +245,13 @@ def test_licenses_equal_brute_force(spark):
         assert labels <= set(r.labels.split(",")) and 0 <= r.score <= 1
     assert [r.labels for r in rows[4:8]] == ["cc-by-nc", "", "", "bsd"]
     assert license_scan.scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    notices = [text for _, text, _ in license_scan.NOTICES]
+    bsd, by_nc = notices[1], notices[3]
+    # The words of the second notice are common here, so all words of the first are rarer.
+    texts = [f"{bsd}. {by_nc}.", "\n\n".join(notices)] + ["licensed under cc by nc 4 0 " + made_up(i, 20) for i in range(20)]
+    labels = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    assert labels[0] == "bsd,cc-by-nc"
+    assert labels[1] == ",".join(sorted({label for label, _, _ in license_scan.NOTICES}))
