@@ -1,4 +1,4 @@
-"""Remove passages that repeat an earlier document, by windows of three consecutive lines."""
+"""Remove passages that repeat an earlier document, by windows of three consecutive lines or of many words."""
 
 from __future__ import annotations
 
@@ -24,11 +24,19 @@ def line_windows(docs: DataFrame, passage_words: int, id_col: str, text_col: str
             F.array(*[F.get("lines", i + k)["at"] for k in range(3)]).alias("covers"),
         ),
     )
-    spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    passages = F.transform(
-        F.filter("lines", lambda x: spaces(x.line) >= passage_words - 1),
+    n_words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    ones = F.transform(
+        F.filter("lines", lambda x: n_words(x.line) >= passage_words),
         lambda x: F.struct(*_hashes(1, x.line), F.array(x["at"]).alias("covers")),
     )
+    # The last line has no next one, which makes its condition NULL.
+    neighbours = F.zip_with("lines", F.slice("lines", 2, F.size("lines")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    short = lambda line: n_words(line) < passage_words
+    twos = F.transform(
+        F.filter(neighbours, lambda x: short(x.a.line) & short(x.b.line) & (n_words(x.a.line) + n_words(x.b.line) >= passage_words)),
+        lambda x: F.struct(*_hashes(2, x.a.line, x.b.line), F.array(x.a["at"], x.b["at"]).alias("covers")),
+    )
+    passages = F.concat(ones, twos)
     return (
         docs.select(
             F.col(id_col).alias("doc_id"),
@@ -44,8 +52,9 @@ def without_repeated_lines(docs: DataFrame, passage_words: int = 50, id_col: str
     """``docs`` with later occurrences of repeated passages cut from ``text_col``.
 
     Every three consecutive lines are a window; blank lines are skipped and spaces around lines do
-    not matter. A line of at least ``passage_words`` words is also a window of its own, so long
-    paragraphs are found between different neighbours. Of each window that occurs more than once in
+    not matter. A line of at least ``passage_words`` words is also a window of its own, and so are two
+    consecutive lines that only together have as many; so long passages are found between different
+    neighbours. Of each window that occurs more than once in
     the corpus, the first by id and line stays, and the lines of the others go. A line that goes has
     an earlier copy that stays. Lines that are kept, and texts without repeats, keep every character.
 

@@ -122,11 +122,13 @@ def test_contamination_equals_brute_force(spark):
 
 
 def brute_line_dedup(texts):
-    """Later copies of three-line windows and of long lines go; ``texts`` are in order of id."""
+    """Later copies of three-line windows and of long passages go; ``texts`` are in order of id."""
     first, cuts = {}, {}
     for i, text in enumerate(texts):
         lines = [(n, x.strip(" ")) for n, x in enumerate((text or "").split("\n")) if x.strip(" ")]
         windows = [lines[k : k + 3] for k in range(len(lines) - 2)] + [[x] for x in lines if x[1].count(" ") >= 49]
+        sizes = [x.count(" ") + 1 for _, x in lines]
+        windows += [lines[k : k + 2] for k in range(len(lines) - 1) if max(sizes[k : k + 2]) < 50 <= sum(sizes[k : k + 2])]
         for window in windows:
             place = (i, window[0][0])
             if first.setdefault(tuple(x for _, x in window), place) != place:
@@ -147,6 +149,14 @@ def test_line_dedup_equals_brute_force(spark):
     assert line_dedup.without_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_a_long_passage_on_two_lines_is_found_between_other_neighbours(spark):
+    a, b, c = made_up(1, 30), made_up(2, 20), made_up(3, 19)
+    texts = [f"one\n{a}\n{b}\ntwo", f"three\n{a}\n\n {b}\nfour", f"{a}\n{b}", f"five\n{a}\n{c}\nsix", f"seven\n{a}\n{c}\neight"]
+    got = [r.text for r in line_dedup.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "three\n\nfour", "", *texts[3:]]
+    assert got == brute_line_dedup(texts)
+
+
 def test_near_duplicates_link_what_is_similar(spark):
     base = made_up(1, 300, 10**6).split()
     def edited(n, seed):
