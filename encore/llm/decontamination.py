@@ -1,8 +1,9 @@
 """Find benchmark texts inside training documents with a positional inverted index.
 
 Only the rarest words of the benchmark need postings: every window of an item is looked up by its
-rarest word, counted over the whole corpus. A posting holds the document, the position and the
-words around it, so the lists of the other words are intersected at their offsets right there.
+rarest word, counted over the whole corpus, and by a few more that a near copy may have kept. A
+posting holds the document, the position and the words around it, so the lists of the other words
+are intersected at their offsets right there.
 """
 
 from __future__ import annotations
@@ -48,31 +49,38 @@ def _after(found: Column, at: Column, reach: int) -> Column:
     return F.slice(found, at + 2, F.lit(reach))
 
 
-def benchmark_anchors(items: DataFrame, frequency: DataFrame, window: int) -> DataFrame:
-    """The places of ``items (item, item_id, found)`` that hold the rarest word of some window.
+def benchmark_anchors(items: DataFrame, frequency: DataFrame, window: int, near_share: float) -> DataFrame:
+    """The places of ``items (item, item_id, found)`` that hold one of the rarest words of some window.
 
-    ``frequency (key, uses)`` counts words in the corpus; a window with a word that it lacks
-    cannot occur and is left out.
+    Of each window these are one word more than may differ in a near copy, so such a copy holds at
+    least one of them. ``frequency (key, uses)`` counts words in the corpus; words that it lacks
+    differ in every copy and are not looked up.
     """
     places = items.select("item", F.posexplode("found").alias("at", "word")).withColumn("key", _key(F.col("word")))
     uses = (
         places.join(frequency, "key", "left")
         .groupBy("item")
-        .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("uses"))
+        .agg(F.array_sort(F.collect_list(F.struct("at", F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "key").alias("word")))).alias("uses"))
     )
     width = F.least(F.size("uses"), F.lit(window))
-    rarest = F.transform(
-        F.sequence(F.lit(1), F.size("uses") - width + 1),
-        lambda first: F.array_min(F.transform(F.slice("uses", first, width), lambda u: F.struct(u.uses, u.at))),
-    )
+    # The small term keeps 0.2 * 10 from falling below 2.
+    may_differ = F.floor((1 - near_share) * width + 1e-9).cast("int")
+
+    def rarest(first: Column) -> Column:
+        part = F.slice("uses", first, width)
+        ranked = F.array_sort(F.array_distinct(F.transform(part, lambda u: u.word)))
+        last = F.array_max(F.slice(ranked, 1, may_differ + 1))
+        chosen = F.transform(F.array(last), lambda most: F.filter(part, lambda u: (u.word <= most) & (u.word.uses > 0)))
+        return F.transform(F.flatten(chosen), lambda u: u["at"])
+
+    anchors = F.flatten(F.transform(F.sequence(F.lit(1), F.size("uses") - width + 1), rarest))
     return (
-        items.join(uses.select("item", F.explode(F.array_distinct(rarest)).alias("rarest")), "item")
-        .filter(F.col("rarest.uses") > 0)
+        items.join(uses.select("item", F.explode(F.array_distinct(anchors)).alias("place")), "item")
         .select(
             "item_id",
-            _key(F.get("found", F.col("rarest.at"))).alias("key"),
-            _before(F.col("found"), F.col("rarest.at"), window - 1).alias("item_before"),
-            _after(F.col("found"), F.col("rarest.at"), window - 1).alias("item_after"),
+            _key(F.get("found", F.col("place"))).alias("key"),
+            _before(F.col("found"), F.col("place"), window - 1).alias("item_before"),
+            _after(F.col("found"), F.col("place"), window - 1).alias("item_after"),
             F.least(F.size("found"), F.lit(window)).alias("needed"),
         )
     )
@@ -93,9 +101,10 @@ def contamination(
     A window is ``window`` consecutive words of an item; a shorter item is one window. Returns
     ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``n_items`` (items
     with such a window), ``items_sha256`` (of their ids, sorted as text and joined by commas),
-    ``contaminated`` (``n_hit > 0``), ``n_near`` (places where an item's rare word has at least
-    ``near_share`` of its neighbours around it in any order, but no window occurs) and
-    ``text_hash`` (tells apart rows of one id).
+    ``contaminated`` (``n_hit > 0``), ``n_near`` (places where a rare word of an item stands among the
+    words around it in the item, at least ``near_share`` of them all and in any order, but no window
+    occurs), ``near_items`` (the sorted ids of the items at these places) and ``text_hash`` (tells
+    apart rows of one id).
 
     NULL texts have no words; items without words match nothing; repeated items and ids of items
     count once, and an item without id counts no item. Repeated documents each get their row. Empty
@@ -118,7 +127,7 @@ def contamination(
     terms = items.select(F.explode("found").alias("word")).select(_key(F.col("word")).alias("key")).distinct()
     used = texts.select(F.explode("found").alias("word")).select(_key(F.col("word")).alias("key"))
     frequency = stored(_in_passes(used, terms).groupBy("key").agg(F.count(F.lit(1)).alias("uses")), "word-uses")
-    anchors = stored(benchmark_anchors(items, frequency, window), "anchors")
+    anchors = stored(benchmark_anchors(items, frequency, window, near_share), "anchors")
 
     # An empty word ends each document: its position is the number of words.
     ends = docs.sparkSession.createDataFrame([("",)], "key string")
@@ -138,7 +147,7 @@ def contamination(
     matches = (
         index.filter(F.col("key") != "")
         .join(anchors, "key")
-        .select("row", "item_id", "at", "needed", left.alias("left"), right.alias("right"), (shared >= near_share * F.size(around)).alias("near"))
+        .select("row", "item_id", "at", "needed", left.alias("left"), right.alias("right"), (shared + 1 >= near_share * (F.size(around) + 1)).alias("near"))
         .withColumn("exact", F.col("left") + F.col("right") + 1 >= F.col("needed"))
         .filter("exact or near")
         .groupBy("row")
@@ -147,7 +156,8 @@ def contamination(
                 F.collect_set(F.when(F.col("exact"), F.struct((F.col("at") - F.col("left")).alias("first"), (F.col("at") + F.col("right") + 1).alias("end"))))
             ).alias("ranges"),
             F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
-            F.count_if(~F.col("exact")).alias("n_near"),
+            F.count_distinct(F.when(~F.col("exact"), F.col("at"))).alias("n_near"),
+            F.array_sort(F.collect_set(F.when(~F.col("exact"), F.col("item_id")))).alias("near_items"),
         )
     )
     covered = F.aggregate(
@@ -172,6 +182,7 @@ def contamination(
             F.sha2(F.concat_ws(",", listed), 256).alias("items_sha256"),
             (n_hit > 0).alias("contaminated"),
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+            F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
             "text_hash",
         )
     )
@@ -179,7 +190,8 @@ def contamination(
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a window of ``benchmark``; all columns stay."""
-    found = contamination(docs, benchmark, id_col=id_col, text_col=text_col).filter("contaminated")
+    # Near copies stay, so none are looked for.
+    found = contamination(docs, benchmark, near_share=1.0, id_col=id_col, text_col=text_col).filter("contaminated")
     found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
     same = docs[id_col].eqNullSafe(found["found_id"]) & (F.xxhash64(docs[text_col]) == found["found_hash"])
     return docs.join(found, same, "left_anti")

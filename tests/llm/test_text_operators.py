@@ -121,6 +121,19 @@ def test_contamination_equals_brute_force(spark):
     assert decontamination.contamination(docs.limit(0), benchmark).isEmpty()
 
 
+def test_near_copies_are_found_whichever_words_changed(spark):
+    item = [f"item{i}" for i in range(10)]
+    changed = [set(c) for n in (1, 2) for c in itertools.combinations(range(10), n)]
+    copies = [" ".join(["before", *["other" if i in c else w for i, w in enumerate(item)], "after"]) for c in changed]
+    # Of the words of the other item, the corpus lacks "gone".
+    texts = [*copies, " ".join(item), "a b c d e f g h i", "nothing of it", None]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "a b c d gone e f g h i")], "item_id long, text string")
+    rows = decontamination.contamination(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [r.near_items for r in rows] == [["7"]] * len(copies) + [[], ["8"], [], []]
+    assert [r.n_near > 0 for r in rows] == [bool(r.near_items) for r in rows]
+    assert [r.doc_id for r in rows if r.contaminated] == [len(copies)]
+
+
 def brute_line_dedup(texts):
     """Later copies of three-line windows and of long passages go; ``texts`` are in order of id."""
     first, cuts = {}, {}
