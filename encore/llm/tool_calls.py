@@ -8,7 +8,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.storage import stored
@@ -17,6 +17,9 @@ from encore.llm.tasks import map_batches
 #: In an argument, stands for the result of the call with the id that follows.
 RESULT_OF = r'"\$result:([^"]+)"'
 
+#: What tells a call apart: ids may come back in a conversation, and ``nth`` counts their uses.
+CALL = ["conv_id", "call_id", "nth"]
+
 _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
@@ -54,36 +57,59 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``nth``, the place of a row among those of its conversation and call id, by turn and content."""
+    order = ["turn", *[c for c in rows.columns if c not in ("conv_id", "call_id", "turn")]]
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*order)))
+
+
+def call_needs(calls: DataFrame) -> DataFrame:
+    """``(conv_id, call_id, nth, needed, needed_nth)``: the calls whose results each call uses.
+
+    Of several calls with the needed id, the latest up to the turn of the user counts, or else the
+    first. A call that names its own id means the call before it with that id.
+    """
+    users = calls.select(*CALL, "turn", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(RESULT_OF), 1))).alias("needed"))
+    given = calls.select("conv_id", F.col("call_id").alias("needed"), "turn", F.col("nth").alias("given"))
+    one_id = Window.partitionBy("conv_id", "needed")
+    so_far = one_id.orderBy("turn", F.col("given").isNull(), "given").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.coalesce(F.last("given", ignorenulls=True).over(so_far), F.lit(1))
+    found = users.unionByName(given, allowMissingColumns=True).select(
+        *CALL, "needed",
+        F.when(F.col("needed") == F.col("call_id"), F.greatest(F.col("nth") - 1, F.lit(1))).otherwise(latest).alias("needed_nth"),
+        F.count("given").over(one_id).alias("calls"),
+    )
+    return found.filter("call_id is not null and calls > 0").drop("calls")
+
+
 def replay_order(calls: DataFrame) -> DataFrame:
-    """Add ``ready`` and ``level`` to ``calls (conv_id, call_id, turn, arguments)``.
+    """Add ``ready`` and ``level`` to ``calls (conv_id, call_id, nth, turn, arguments)``.
 
     A call that uses results of others comes after them: sorted by ``ready, level, turn, call_id``,
     every call follows those it needs. Both are NULL for calls in a circle, or that need one. A need
     for a call that is not in the conversation is ignored. Each round settles the calls whose needs
     are settled, so the rounds are as many as the longest chain.
     """
-    needs = calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(RESULT_OF), 1))).alias("needed"))
-    ids = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs = stored(needs.join(ids, ["conv_id", "needed"], "left_semi"), "call-needs")
-    waiting = stored(calls.select("conv_id", "call_id", "turn").join(needs, ["conv_id", "call_id"], "left_semi"), "waiting-calls")
-    free = calls.join(needs, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.col("turn").alias("ready"), F.lit(0).alias("level"))
+    needs = stored(call_needs(calls), "call-needs")
+    waiting = stored(calls.select(*CALL, "turn").join(needs, CALL, "left_semi"), "waiting-calls")
+    free = calls.join(needs, CALL, "left_anti").select(*CALL, F.col("turn").alias("ready"), F.lit(0).alias("level"))
     settled = [free]
     while not waiting.isEmpty():
-        done = reduce(DataFrame.union, settled).withColumnRenamed("call_id", "needed")
+        done = reduce(DataFrame.union, settled).withColumnsRenamed({"call_id": "needed", "nth": "needed_nth"})
         next_ones = (
-            waiting.join(needs, ["conv_id", "call_id"])
-            .join(done, ["conv_id", "needed"], "left")
-            .groupBy("conv_id", "call_id", "turn")
+            waiting.join(needs, CALL)
+            .join(done, ["conv_id", "needed", "needed_nth"], "left")
+            .groupBy(*CALL, "turn")
             .agg(F.max("ready").alias("latest"), (F.max("level") + 1).alias("level"), F.count_if(F.col("level").isNull()).alias("open"))
             .filter("open = 0")
-            .select("conv_id", "call_id", F.greatest("turn", "latest").alias("ready"), "level")
+            .select(*CALL, F.greatest("turn", "latest").alias("ready"), "level")
         )
         next_ones = stored(next_ones, "settled-calls")
         if next_ones.isEmpty():
             break
         settled.append(next_ones)
-        waiting = stored(waiting.join(next_ones, ["conv_id", "call_id"], "left_anti"), "waiting-calls")
-    return calls.join(reduce(DataFrame.union, settled), ["conv_id", "call_id"], "left")
+        waiting = stored(waiting.join(next_ones, CALL, "left_anti"), "waiting-calls")
+    return calls.join(reduce(DataFrame.union, settled), CALL, "left")
 
 
 def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -98,18 +124,18 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
     ``problem`` is NULL, or says what is wrong: ``no result``, ``no call``, ``circular``, ``unknown
     tool``, ``arguments are not JSON``, or how they break the schema. Nothing is left out for it.
 
-    If a call id occurs on several calls or several results of a conversation, the first by turn and
-    content counts. A call or a result without id is a line of its own. NULL texts are null in JSON.
+    If a call id occurs on several calls or several results of a conversation, the n-th call belongs
+    to the n-th result, by turn and content; what is left over is a line of its own, and so is a call
+    or a result without id. NULL texts are null in JSON.
     """
     called = F.col("tool").isNotNull() & (F.coalesce("role", F.lit("")) != "tool")
     answered = F.coalesce("role", F.lit("")) == "tool"
     linked = messages.filter("call_id is not null")
-    calls = linked.filter(called).groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "role", "text", "tool", "arguments")).alias("c"))
-    results = linked.filter(answered).groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "text")).alias("r"))
-    calls = stored(calls.select("conv_id", "call_id", "c.*"), "calls")
+    calls = stored(_numbered(linked.filter(called).select("conv_id", "call_id", "turn", "role", "text", "tool", "arguments")), "calls")
+    results = _numbered(linked.filter(answered).select("conv_id", "call_id", "turn", "text"))
     placed = replay_order(calls).withColumn("called", F.lit(True))
-    results = results.select("conv_id", "call_id", F.col("r.turn").alias("result_turn"), F.col("r.text").alias("result"), F.lit(True).alias("answered"))
-    pairs = placed.join(results, ["conv_id", "call_id"], "full")
+    results = results.select(*CALL, F.col("turn").alias("result_turn"), F.col("text").alias("result"), F.lit(True).alias("answered"))
+    pairs = placed.join(results, CALL, "full")
     columns = ["conv_id", "ready", "level", "turn", "call_id", "role", "text", "tool", "arguments", "result", "called", "answered"]
     pairs = pairs.withColumn("turn", F.coalesce("turn", "result_turn")).withColumn("ready", F.when(F.col("called"), F.col("ready")).otherwise(F.col("turn")))
     plain = messages.filter(F.col("call_id").isNull() | ~(called | answered)).select(

@@ -78,7 +78,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     ]
     tools = {"f": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}
     got = tool_calls.format_conversations(spark.createDataFrame(rows, schema), tools).collect()
-    assert len(got) == 10
+    assert len(got) == 11
+    late = next(r for r in got if r.turn == 6)
+    assert (late.call_id, late.problem, json.loads(late.line)["content"]) == ("b", "no call", "late")
+    got.remove(late)
     first = sorted((r for r in got if r.conv_id == 1 and r.ready is not None), key=lambda r: (r.ready, r.level or 0, r.turn))
     assert [r.call_id for r in first] == [None, "a", "b", "z"]
     by_id = {r.call_id: r for r in got if r.call_id}
@@ -89,3 +92,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     }
     assert json.loads(by_id["z"].line)["content"] == "lost"
     assert tool_calls.format_conversations(spark.createDataFrame([], schema), tools).isEmpty()
+
+
+def test_call_ids_may_come_back(spark):
+    # An invented conversation whose call ids start anew in each turn.
+    schema = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string"
+    rows = [
+        (1, 1, "assistant", None, "call_0", "f", '{"x": 1}'),
+        (1, 2, "tool", "one", "call_0", None, None),
+        (1, 3, "assistant", None, "call_0", "f", '{"x": "$result:call_0"}'),
+        (1, 3, "assistant", None, "call_1", "f", '{"x": "$result:call_0"}'),
+        (1, 4, "tool", "two", "call_0", None, None),
+        (1, 4, "tool", "three", "call_1", None, None),
+        (1, 5, "assistant", None, "call_0", "f", '{"x": 5}'),
+    ]
+    got = tool_calls.format_conversations(spark.createDataFrame(rows, schema), {"f": {}}).orderBy("ready", "level", "turn", "call_id").collect()
+    lines = [json.loads(r.line) for r in got]
+    assert [(r.turn, r.call_id, r.level, r.problem) for r in got] == [
+        (1, "call_0", 0, None), (3, "call_0", 1, None), (3, "call_1", 2, None), (5, "call_0", 0, "no result"),
+    ]
+    assert [line.get("result") for line in lines] == ["one", "two", "three", None]
+    assert lines[3]["call"]["arguments"] == {"x": 5}
