@@ -50,27 +50,37 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return links.filter("source <> '' and target <> '' and source <> target").distinct()
 
 
-def host_ranks(seeds: DataFrame, links: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
-    """``(host, trust, distrust)`` after ``rounds`` of propagation from ``seeds`` with the same columns.
+def host_ranks(seeds: DataFrame, links: DataFrame, rounds: int = 10, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``(host, trust, distrust)`` after propagation from ``seeds`` with the same columns.
 
     A host shares its trust among the hosts it links to, and its distrust among those that link to it.
+    Ranks only grow. Propagation ends when ``rounds`` more of it reach no new host and raise no rank
+    by more than ``tolerance`` of itself, so hosts far from every seed are ranked as exactly as others.
     """
     outgoing = links.groupBy("source").agg(F.count(F.lit(1)).alias("outgoing"))
     incoming = links.groupBy("target").agg(F.count(F.lit(1)).alias("incoming"))
-    edges = stored(links.join(outgoing, "source").join(incoming, "target"), "host-links")
-    ranks = seeds = stored(seeds, "host-seeds")
+    edges = links.join(outgoing, "source").join(incoming, "target")
     nothing = F.lit(0.0)
-    for _ in range(rounds):
-        trust = edges.join(ranks.filter("trust > 0"), F.col("source") == F.col("host"))
-        distrust = edges.join(ranks.filter("distrust > 0"), F.col("target") == F.col("host"))
-        parts = [
-            seeds.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust")),
-            trust.select("target", damping * F.col("trust") / F.col("outgoing"), nothing),
-            distrust.select("source", nothing, damping * F.col("distrust") / F.col("incoming")),
-        ]
-        ranks = parts[0].union(parts[1]).union(parts[2]).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        ranks = stored(ranks, "host-ranks")
-    return ranks
+    forward = edges.select(F.col("source").alias("giver"), F.col("target").alias("taker"), (damping / F.col("outgoing")).alias("of_trust"), nothing.alias("of_distrust"))
+    backward = edges.select("target", "source", nothing, damping / F.col("incoming"))
+    shares = stored(forward.union(backward), "host-shares")
+    given = lambda rank: ((1 - damping) * F.col(rank)).alias(rank)
+    ranks = seeds = stored(seeds.select("host", given("trust"), given("distrust")), "host-seeds")
+    while True:
+        grown = ranks
+        for _ in range(rounds):
+            passed = shares.join(grown, F.col("giver") == F.col("host")).select(
+                "taker", (F.col("trust") * F.col("of_trust")).alias("trust"), (F.col("distrust") * F.col("of_distrust")).alias("distrust")
+            )
+            both = seeds.union(passed.filter("trust > 0 or distrust > 0"))
+            grown = both.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        grown = stored(grown, "host-ranks")
+        before = ranks.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
+        rises = lambda rank: F.col(rank) - F.coalesce(f"old_{rank}", nothing) > tolerance * F.col(rank)
+        settled = grown.join(before, "host", "left").filter(rises("trust") | rises("distrust")).isEmpty()
+        ranks = grown
+        if settled:
+            return ranks
 
 
 def judge_urls(

@@ -42,6 +42,30 @@ def test_urls_are_judged_by_rules_then_links(spark):
     assert url_filter.judge_urls(empty).isEmpty()
 
 
+def test_distrust_reaches_hosts_over_long_chains(spark):
+    # Made-up addresses: each host links to the next, and the last one to a blocked host.
+    hosts = [f"h{i}.com" for i in range(25)] + ["bad.net"]
+    pages = [(i, f"https://{host}/", f'<a href="https://{after}/">x</a>') for i, (host, after) in enumerate(zip(hosts, hosts[1:]))]
+    pages.append((25, "https://bad.net/", None))
+    rows = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.verdict for r in rows} == {"block"}
+    assert all(abs(r.distrust / (0.15 * 0.85 ** (25 - r.page_id)) - 1) < 1e-9 for r in rows)
+
+
+def test_host_ranks_solve_their_equations(spark):
+    links = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 1), (4, 0)]
+    ranks = url_filter.host_ranks(
+        spark.createDataFrame([("0", 1.0, 0.0), ("3", 0.0, 1.0)], "host string, trust double, distrust double"),
+        spark.createDataFrame([(str(a), str(b)) for a, b in links], "source string, target string"),
+    )
+    flow = np.zeros((5, 5))
+    flow[tuple(zip(*links))] = 1
+    spread = lambda shares, seed: np.linalg.solve(np.eye(5) - 0.85 * shares, 0.15 * np.eye(5)[seed])
+    trust, distrust = spread((flow / np.maximum(flow.sum(1, keepdims=True), 1)).T, 0), spread(flow / np.maximum(flow.sum(0), 1), 3)
+    got = {int(r.host): (r.trust, r.distrust) for r in ranks.collect()}
+    assert np.allclose([got[i] for i in range(5)], np.c_[trust, distrust], rtol=1e-3, atol=0)
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(600, 64))
