@@ -3,63 +3,28 @@
 DartMinHash throws darts at each element of a document: a random process seeded by the element gives
 their ranks and coordinates, and the earliest dart of each coordinate is the signature. Only about
 ``k ln k`` darts are thrown per document, however long it is. Documents that agree in a band of
-coordinates are candidates, which are then compared exactly: first with a few centres of their bucket,
-which joins copies into classes, then, where a bucket still holds several classes, across those.
+coordinates are candidates. Those that bands connect are then compared exactly, as sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from encore.llm.components import connected_components
+from encore.llm.jaccard_join import set_rows, similar_classes, sketched
 from encore.llm.storage import stored
-from encore.llm.tasks import map_batches
-from encore.llm.words import in_chunks, mix, word_hashes
+from encore.llm.words import GOLDEN, WORD_LETTERS, mix, shingles, word_hashes
 from encore.sources.tables import read_table
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 25, 5
+#: Texts of 80 % similarity share a band with a probability of 0.9994, texts of 30 % with 0.003.
+BANDS, BAND_ROWS = 40, 8
 COORDINATES = BANDS * BAND_ROWS
-#: Candidates are broadcast up to this number of rows (of 32 bytes) and shuffled beyond it.
-BROADCAST_ROWS = 1_000_000
-
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def shingle_elements(words: list[np.ndarray], count_repeats: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted elements of several texts, given as word hashes: ``(element, text number)``.
-
-    A text of fewer than five words is one shingle. With ``count_repeats`` the second use of a
-    shingle is an element of its own, so that weights are numbers of uses; else each counts once.
-    """
-    padded = [np.pad(w, (0, SHINGLE - len(w))) if 0 < len(w) < SHINGLE else w for w in words]
-    lengths = np.array([len(w) for w in padded])
-    owner = np.repeat(np.arange(len(words)), lengths)
-    flat = np.concatenate(padded).astype(np.uint64) if len(owner) else np.zeros(0, np.uint64)
-    if len(flat) < SHINGLE:
-        return flat[:0], owner[:0]
-    last = len(flat) - SHINGLE + 1
-    shingles = np.zeros(last, np.uint64)
-    for i in range(SHINGLE):
-        shingles = mix(shingles * np.uint64(31) + flat[i : i + last] + _GOLDEN)
-    whole = owner[:last] == owner[SHINGLE - 1 :]
-    shingles, owner = shingles[whole], owner[:last][whole]
-    keys = mix(shingles + owner.astype(np.uint64) * _GOLDEN)
-    order = np.argsort(keys, kind="stable")
-    first = np.r_[True, np.diff(keys[order]) != 0]
-    if not count_repeats:
-        return shingles[order[first]], owner[order[first]]
-    starts = np.flatnonzero(first)
-    uses = np.arange(len(order)) - np.repeat(starts, np.diff(np.r_[starts, len(order)]))
-    return mix(shingles[order] + uses.astype(np.uint64) * _GOLDEN), owner[order]
 
 
 def dart_signatures(elements: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
@@ -77,7 +42,7 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, texts: int) -> np.n
     thrown = np.zeros(len(elements), np.uint64)
 
     def wait(which: np.ndarray) -> np.ndarray:
-        draw = mix(elements[which] + (np.uint64(2) * thrown[which] + np.uint64(1)) * _GOLDEN)
+        draw = mix(elements[which] + (np.uint64(2) * thrown[which] + np.uint64(1)) * GOLDEN)
         return -np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
 
     every = np.arange(len(elements))
@@ -85,7 +50,7 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, texts: int) -> np.n
     live = every[rank < limit[owner]]
     while True:
         while len(live):
-            dart = mix(elements[live] + (np.uint64(2) * thrown[live] + np.uint64(2)) * _GOLDEN)
+            dart = mix(elements[live] + (np.uint64(2) * thrown[live] + np.uint64(2)) * GOLDEN)
             cell = owner[live] * COORDINATES + ((dart >> np.uint64(32)) % np.uint64(COORDINATES)).astype(np.int64)
             early = rank[live].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
             np.minimum.at(table, cell, early | (dart & np.uint64(0xFFFFFFFF)))
@@ -104,143 +69,10 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     darts = (signatures & np.uint64(0xFFFFFFFF)).reshape(-1, BANDS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), darts.shape[:2])
     for i in range(BAND_ROWS):
-        keys = mix(keys * np.uint64(31) + darts[:, :, i] + _GOLDEN)
+        keys = mix(keys * np.uint64(31) + darts[:, :, i] + GOLDEN)
     return keys.view(np.int64)
 
 
-def sketch(docs: DataFrame, count_repeats: bool, id_col: str, text_col: str) -> DataFrame:
-    """``row, doc_id, text_hash, digest, weight, bands`` for each document.
-
-    ``digest`` is equal for texts of the same words, or without any, for the same text.
-    """
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(id_col).alias("doc_id"),
-        F.xxhash64(text_col).alias("text_hash"),
-        F.col(text_col).cast("string").alias("text"),
-    )
-    schema = T.StructType(
-        [*rows.schema.fields[:3], T.StructField("digest", T.BinaryType()), T.StructField("weight", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in in_chunks(batch.column(3).cast(pa.binary()).to_pylist()):
-                words = word_hashes(texts)
-                elements, owner = shingle_elements(words, count_repeats)
-                bands = _band_keys(dart_signatures(elements, owner, len(texts)))
-                weight = np.bincount(owner, minlength=len(texts))
-                digests = [xxhash.xxh3_128_digest(w.tobytes() if len(w) else b"text " + t) for w, t in zip(words, texts)]
-                ends = pa.array(np.r_[0, np.cumsum(np.where(weight > 0, BANDS, 0))].astype(np.int32))
-                lists = pa.ListArray.from_arrays(ends, pa.array(bands[weight > 0].ravel()))
-                part = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), part.column(2), pa.array(digests, pa.binary()), pa.array(weight), lists], names=schema.fieldNames())
-
-    return map_batches(rows, run, schema)
-
-
-def bucket_members(texts: DataFrame) -> DataFrame:
-    """``(bucket, node, weight, size)``: the ``texts (node, weight, bands)`` in each band that several share."""
-    placed = texts.select("node", "weight", F.explode("bands").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return stored(placed.join(stored(buckets, "buckets"), "bucket"), "bucket-members")
-
-
-def _meetings(members: DataFrame, centre: str, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of different texts, a member and its ``centre``, whose weights allow the similarity."""
-    close = F.least("weight", f"{centre}.weight") >= similarity * F.greatest("weight", f"{centre}.weight")
-    return (
-        members.filter((F.col("node") != F.col(f"{centre}.node")) & close)
-        .select(F.least("node", f"{centre}.node").alias("a"), F.greatest("node", f"{centre}.node").alias("b"))
-        .distinct()
-    )
-
-
-def centre_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` that may be similar: every member of a bucket with up to three centres of it.
-
-    The centres are the member with the largest buckets overall, which is the text that the others
-    were copied from if there is one, and two more that differ from band to band.
-    """
-    support = stored(members.groupBy("node").agg(F.sum("size").alias("support")), "support")
-    by_chance = F.struct(F.xxhash64("node", "bucket").alias("order"), "node", "weight")
-    centres = (
-        members.join(support, "node")
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("support", "node", "weight")).alias("hub"),
-            F.min(by_chance).alias("low"),
-            F.max(by_chance).alias("high"),
-        )
-        .select("bucket", F.array_distinct(F.array(*[F.struct(f"{c}.node", f"{c}.weight") for c in ("hub", "low", "high")])).alias("centres"))
-    )
-    return _meetings(members.join(stored(centres, "centres"), "bucket").select("node", "weight", F.explode("centres").alias("c")), "c", similarity)
-
-
-def _element_sets(rows: DataFrame, count_repeats: bool) -> DataFrame:
-    """``(node, elements)`` of ``rows (node, text)``: sorted 32-bit hashes of the elements."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in in_chunks(batch.column(1).cast(pa.binary()).to_pylist()):
-                elements, owner = shingle_elements(word_hashes(texts), count_repeats)
-                order = np.argsort(owner, kind="stable")
-                parts = np.split((elements[order] >> np.uint64(32)).astype(np.uint32), np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
-                sets = pa.array([np.unique(p).tobytes() for p in parts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), sets], names=["node", "elements"])
-
-    return map_batches(rows, run, "node long, elements binary")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs (a, b)`` whose element sets have a Jaccard similarity of at least ``similarity``."""
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return map_batches(both.select("a", "b", "of_a", "of_b"), run, "a long, b long")
-
-
-def linked_classes(members: DataFrame, links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``(node, root)`` of the classes that ``links`` and all other links within buckets make.
-
-    A bucket whose members are all of one class has nothing left to find. In the others some
-    members, four times as many each round, meet all members of other classes and then leave the
-    bucket, until one class is left in it. So no link between members of a bucket is missed, and
-    those within a class are never listed. The price: where many texts fall just short of
-    ``similarity``, the comparisons grow with the square of their number.
-    """
-    roots = connected_components(links)
-    left, meeting = members.select("bucket", "node", "weight"), 8
-    while True:
-        placed = left.join(roots, "node", "left").select("bucket", "node", "weight", F.coalesce("root", "node").alias("root"))
-        order = F.xxhash64("node", "bucket")
-        several = (
-            placed.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("size"), F.min(order).alias("next"), F.min("root").alias("low"), F.max("root").alias("high"))
-            .filter("low <> high")
-        )
-        leaves = (order == F.col("next")) | (F.pmod(order, F.col("size")) < meeting)
-        open_buckets = placed.join(several, "bucket").select("bucket", "node", "weight", "root", leaves.alias("leaves"))
-        open_buckets = stored(open_buckets, "open-buckets")
-        if open_buckets.isEmpty():
-            return roots
-        leaving = open_buckets.filter("leaves").select("bucket", F.struct("node", "weight", "root").alias("c"))
-        pairs = _meetings(open_buckets.join(leaving, "bucket").filter("root <> c.root"), "c", similarity)
-        found = stored(similar_pairs(pairs, sets, similarity), "further-links")
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links)
-        left, meeting = open_buckets.filter("not leaves").select("bucket", "node", "weight"), 4 * meeting
-
-
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.8, count_repeats: bool = False, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -255,31 +87,21 @@ def near_duplicates(
     counts as empty. Repeated rows each get their row. An empty table gives no rows; other columns
     are not read.
     """
-    sketches = stored(sketch(docs, count_repeats, id_col, text_col), "sketches")
-    texts = stored(
-        sketches.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "row", "text_hash")).alias("first"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
-        .withColumn("node", F.col("first.row")),
-        "distinct-texts",
-    )
-    members = bucket_members(texts)
-    pairs = stored(centre_pairs(members, similarity), "candidate-pairs")
-    wanted = members.select("node").distinct().join(texts, "node")
-    wanted = stored(wanted.select("node", F.col("first.doc_id").alias("wanted_id"), F.col("first.text_hash").alias("wanted_hash")), "candidates")
-    whole = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("string").alias("text"))
-    found = whole.join(
-        F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted,
-        F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash")),
-    )
-    sets = _element_sets(found.select("node", "text"), count_repeats)
-    sets = stored(sets.groupBy("node").agg(F.first("elements").alias("elements")), "element-sets")
-    roots = linked_classes(members, stored(similar_pairs(pairs, sets, similarity), "similar-pairs"), sets, similarity)
 
-    placed = stored(texts.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root")), "text-roots")
-    classes = placed.groupBy("root").agg(F.min("first").alias("kept"))
-    of_digest = stored(placed.join(classes, "root").select("digest", "kept"), "text-classes")
-    return sketches.join(of_digest, "digest").select(
-        "doc_id", F.col("kept.doc_id").alias("class_id"), (F.col("row") == F.col("kept.row")).alias("kept"), "text_hash"
+    def sketch(texts: list[bytes]) -> list[pa.Array]:
+        words = word_hashes(texts)
+        elements, owner = shingles(words, SHINGLE, count_repeats)
+        filled = np.bincount(owner, minlength=len(texts)) > 0
+        bands = _band_keys(dart_signatures(elements, owner, len(texts)))[filled]
+        digests = [xxhash.xxh3_128_digest(w.tobytes() if len(w) else b"text " + t) for w, t in zip(words, texts)]
+        ends = np.r_[0, np.cumsum(filled * BANDS)]
+        return [pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))]
+
+    sketches = stored(sketched(docs, sketch, "digest binary, keys array<long>", id_col, text_col), "sketches")
+    sets_of = lambda rows: set_rows(rows, SHINGLE, WORD_LETTERS, count_repeats)
+    classes = similar_classes(docs, sketches, sets_of, round(100 * similarity), id_col, text_col)
+    return sketches.join(classes, "digest").select(
+        "doc_id", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"), "text_hash"
     )
 
 

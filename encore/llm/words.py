@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _SPACE = 0x20
-_TO_WORDS = np.full(256, _SPACE, np.uint8)
+#: The letter that each byte of a text is read as under this rule; a space is outside words.
+WORD_LETTERS = np.full(256, _SPACE, np.uint8)
 for _first, _last, _lower in ((0x30, 0x39, 0), (0x61, 0x7A, 0), (0x80, 0xFF, 0), (0x41, 0x5A, 32)):
-    _TO_WORDS[_first : _last + 1] = np.arange(_first + _lower, _last + _lower + 1)
+    WORD_LETTERS[_first : _last + 1] = np.arange(_first + _lower, _last + _lower + 1)
 
 _BASE = 0x9E3779B97F4A7C15
+GOLDEN = np.uint64(_BASE)
+#: Bytes of text that are hashed at a time where memory matters more than speed.
+PART = 256 << 10
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -45,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers_of(base: int, size: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < size:
-        known = _powers[base] = np.cumprod(np.r_[np.uint64(1), np.full(max(size, 1 << 20), base, np.uint64)], dtype=np.uint64)
+        known = _powers[base] = np.cumprod(np.r_[np.uint64(1), np.full(max(size, PART), base, np.uint64)], dtype=np.uint64)
     return known
 
 
@@ -84,21 +88,67 @@ def hash_pieces(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, count
     return mix((sums[ends] - sums[starts]) * inverse[before])
 
 
-def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
-    """For each UTF-8 text the hashes of its words; the same words as :func:`words`."""
+def word_hashes(texts: list[bytes], letters_of: np.ndarray = WORD_LETTERS) -> list[np.ndarray]:
+    """For each UTF-8 text the hashes of its words; by default the same words as :func:`words`.
+
+    ``letters_of`` says which letter each byte is read as; a space is outside words. A long text is
+    hashed in parts cut at spaces, which takes about eight bytes for each of its words.
+    """
+    if len(texts) == 1 and len(texts[0]) > 2 * PART:
+        return [np.concatenate([word_hashes([part], letters_of)[0] for part in _parts(texts[0])])]
     data, text_ends = joined(texts)
-    letters = _TO_WORDS[data]
+    letters = letters_of[data]
     starts, ends, counts = pieces(letters != _SPACE, text_ends)
     return np.split(hash_pieces(letters, starts, ends), np.cumsum(counts)[:-1])
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while (end := text.find(b" ", start + PART)) >= 0:
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def shingles(words: list[np.ndarray], width: int, count_repeats: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``width`` words in several texts, given as word hashes: ``(element, text number)``.
+
+    They are sorted by text and element. A text of fewer words, but not none, is one run. With
+    ``count_repeats`` the second use of a run is an element of its own, so that sets hold its uses.
+    """
+    padded = [np.pad(w, (0, width - len(w))) if 0 < len(w) < width else w for w in words]
+    owner = np.repeat(np.arange(len(words)), [len(w) for w in padded])
+    if not len(owner):
+        return np.zeros(0, np.uint64), owner
+    flat = np.concatenate(padded).astype(np.uint64)
+    last = len(flat) - width + 1
+    runs = np.zeros(last, np.uint64)
+    for i in range(width):
+        runs = mix(runs * np.uint64(31) + flat[i : i + last] + GOLDEN)
+    whole = owner[:last] == owner[width - 1 :]
+    runs, owner = runs[whole], owner[:last][whole]
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    first = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])]
+    if not count_repeats:
+        return runs[first], owner[first]
+    starts = np.flatnonzero(first)
+    uses = np.arange(len(runs)) - np.repeat(starts, np.diff(np.r_[starts, len(runs)]))
+    runs = mix(runs + uses.astype(np.uint64) * GOLDEN)
+    order = np.lexsort((runs, owner))
+    return runs[order], owner[order]
+
+
 def in_chunks(texts: list[bytes | None], most: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """Some of ``texts`` at a time, about ``most`` bytes, with the number of the first; NULL is empty."""
+    """Some of ``texts`` at a time, at most ``most`` bytes or one text, with the number of the first; NULL is empty."""
     chunk: list[bytes] = []
     size = 0
-    for i, text in enumerate(texts, 1):
-        chunk.append(text or b"")
-        size += len(chunk[-1])
-        if size >= most or i == len(texts):
+    for i, text in enumerate(texts):
+        text = text or b""
+        if chunk and size + len(text) > most:
             yield i - len(chunk), chunk
             chunk, size = [], 0
+        chunk.append(text)
+        size += len(text)
+    if chunk:
+        yield len(texts) - len(chunk), chunk

@@ -198,18 +198,6 @@ def test_near_duplicates_link_what_is_similar(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).isEmpty()
 
 
-def test_no_link_is_lost_in_a_bucket_of_many_classes(spark):
-    # Sixty pairs of alike sets share one bucket, so most of them meet none of its centres.
-    sets = [np.arange(1000 * (i // 2) + i % 2, 1000 * (i // 2) + i % 2 + 50, dtype=np.uint32).tobytes() for i in range(120)]
-    members = spark.createDataFrame([(1, i, 50, 120) for i in range(120)], "bucket long, node long, weight long, size long")
-    elements = spark.createDataFrame(list(enumerate(map(bytearray, sets))), "node long, elements binary")
-    links = spark.createDataFrame([(0, 1)], "a long, b long")
-    classes: dict[int, set[int]] = {}
-    for r in near_dedup.linked_classes(members, links, elements, 0.8).collect():
-        classes.setdefault(r.root, set()).add(r.node)
-    assert sorted(map(sorted, classes.values())) == [[i, i + 1] for i in range(0, 120, 2)]
-
-
 @pytest.mark.parametrize("similarity", [0.3, 0.8])
 def test_dart_signatures_estimate_similarity(similarity):
     shared = round(2000 * similarity / (1 + similarity))
