@@ -11,8 +11,10 @@ every operation here is safe to rerun after a failure: reruns converge to the sa
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.ordering import first_and_last_per_key, first_per_key
@@ -151,6 +153,7 @@ class Warehouse:
         order: list[str],
         update: list[str] | None = None,
         columns: list[str] | None = None,
+        part: str | None = None,
     ) -> None:
         """Insert new keys; for a key already present, replace only ``update`` (default: all).
 
@@ -158,6 +161,9 @@ class Warehouse:
         if there is one), updated columns from its latest row. ``columns`` are the stored
         columns (default: every batch column not only used for ordering). The merged table is
         written as a new snapshot, so rerunning a batch gives the same table.
+
+        With ``part``, a column that follows from the key and names the table's partitions, only the
+        parts that the batch has rows for are read and rewritten, each sorted by key.
         """
         columns = [c for c in batch.columns if c not in order or c in key] if columns is None else columns
         values = [c for c in columns if c not in key]
@@ -167,25 +173,62 @@ class Warehouse:
         staged = batch.select(
             *columns, F.lit(1).alias("_origin"), *[F.col(c).alias(f"_ord{i}") for i, c in enumerate(order)]
         )
+        touched = self._values_of(batch, part) if part else []
         if self.exists(table):
-            current = self.table(table).select(
+            stored = self.table(table)
+            current = (stored.where(F.col(part).isin(touched)) if part else stored).select(
                 *columns,
                 F.lit(0).alias("_origin"),
                 *[F.lit(None).cast(staged.schema[f"_ord{i}"].dataType).alias(f"_ord{i}") for i in range(len(order))],
             )
             staged = current.unionByName(staged)
         merged = first_and_last_per_key(staged, key, ordering, kept, update).select(*columns)
-        self._swap(merged, table)
+        if part:
+            self.replace_partitions(merged, table, part, touched, sort_by=key)
+        else:
+            self._swap(merged, table)
+
+    def delete_where(self, table: str, part: str, condition: Column, sort_by: list[str]) -> None:
+        """Delete the rows that meet ``condition``, rewriting only the parts that hold such rows.
+
+        Rows for which the condition is NULL stay. No older copy of a rewritten part is kept, so
+        afterwards no file of the table holds the deleted rows.
+        """
+        stored = self.table(table)
+        touched = self._values_of(stored.where(condition), part)
+        left = stored.where(F.col(part).isin(touched) & ~F.coalesce(condition, F.lit(False)))
+        self.replace_partitions(left, table, part, touched, sort_by)
+
+    @staticmethod
+    def _values_of(df: DataFrame, column: str) -> list:
+        """The distinct values of a partition column, of which a table has few."""
+        return [r[0] for r in df.select(column).distinct().collect()]
 
     # -- dated loads -------------------------------------------------------------------------
-    def replace_partitions(self, df: DataFrame, table: str, column: str, values: list[str]) -> None:
+    @staticmethod
+    @contextmanager
+    def _overwriting_by_partition(spark: SparkSession) -> Iterator[None]:
+        """Let an overwrite replace the partitions that it has rows for, and no others.
+
+        ``spark`` is the session of the rows, which in a stream's batch is not the warehouse's own.
+        """
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+    def replace_partitions(self, df: DataFrame, table: str, column: str, values: list, sort_by: list[str] = ()) -> None:
         """Replace the partitions ``column = v`` for each ``v`` in ``values`` with the rows of ``df``.
 
-        Each listed partition is first emptied with a static partition overwrite that selects no
-        rows (no data is scanned), then all of ``df``'s rows for the listed values are appended
-        in one pass. A listed date without rows therefore ends up empty, other partitions are
-        untouched, and a rerun (also after a failure between the steps) gives the same table.
+        One write replaces all partitions that ``df`` has rows for, however many there are; ``df`` may
+        read the table itself. Listed partitions without rows are then emptied; others are untouched.
+        A rerun, also after a failure between the steps, gives the same table. With ``sort_by`` the
+        files of each partition are sorted by these columns, and large partitions get several files.
         """
+        values = [str(v) for v in values]
         if not self.exists(table):
             schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             self.create_table(table, schema, [column])
@@ -194,15 +237,23 @@ class Warehouse:
         missing = {f.name for f in target} ^ set(df.columns)
         if missing:
             raise ValueError(f"columns differ from {table}: {sorted(missing)}")
+        name = F.col(column).cast("string")
+        batch = df.where(name.isin(values)).select(*[f.name for f in data_fields], column)
+        if sort_by:
+            batch = batch.hint("rebalance", column).sortWithinPartitions(column, *[c for c in sort_by if c != column])
+        filled = Observation()
+        with self._overwriting_by_partition(batch.sparkSession):
+            batch.observe(filled, F.collect_set(name).alias("values")).write.mode("overwrite").insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+        without_rows = set(values) - set(filled.get.get("values", []))
+        if not without_rows:
+            return
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in data_fields)
-        for v in values:
+        for v in self._values_of(self.table(table).where(name.isin(list(without_rows))), column):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({_quote(column)} = '{v}') "
                 f"SELECT {empty} FROM range(0)"
             )
-        batch = df.where(F.col(column).cast("string").isin(list(values)))
-        ordered = batch.select(*[f.name for f in data_fields], column)
-        ordered.write.mode("append").insertInto(self.name(table))
 
     # -- keyed storage -----------------------------------------------------------------------
     def write_keyed(

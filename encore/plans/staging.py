@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.numbers import digits_to_int, text_to_double
 from encore.operators.loads import Warehouse
-from encore.session import run_folder, run_namespace
+from encore.session import accept_repeated_keys, run_folder, run_namespace
 from encore.sources import catalog, csv_lines, json_lines, tables
 from encore.sources.schemas import CATALOG_FIELDS, CSV_LOG_COLUMNS, EXTRACT_COLUMNS, LOG_FIELDS
 
@@ -174,6 +174,7 @@ def stage_dated(spark: SparkSession, data_dir: str, ds: str = "2018-12-24",
 
 def file_manifest(spark: SparkSession, data_dir: str, root: str = LOG_ROOT) -> DataFrame:
     """Every log file below the root with its line and record counts."""
+    accept_repeated_keys(spark)
     lines = under_root(tables.log_lines(spark, data_dir), root)
     record = json_lines.is_record("line", json_lines.wrapped_variant("line"))
     return lines.groupBy("file_path").agg(

@@ -234,7 +234,7 @@ def lookup_song_stored(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 # -- facts -------------------------------------------------------------------------------------
-def _fact_columns(df: DataFrame, songplay_id: Column, start_time: Column, extra: list[str] = ()) -> DataFrame:
+def fact_columns(df: DataFrame, songplay_id: Column, start_time: Column, extra: list[str] = ()) -> DataFrame:
     return df.select(
         *extra,
         songplay_id.alias("songplay_id"),
@@ -256,7 +256,7 @@ def fact_hashed(play_rows: DataFrame, catalog: DataFrame, duration: str = "exact
     """
     matched = match_catalog(play_rows, catalog, duration)
     start = times.epoch_ms_to_second("ts")
-    return _fact_columns(matched, md5_play_id(F.col("sessionId"), start), start, extra)
+    return fact_columns(matched, md5_play_id(F.col("sessionId"), start), start, extra)
 
 
 def fact_staged(play_rows: DataFrame, catalog: DataFrame, start: int = 0) -> DataFrame:
@@ -264,7 +264,7 @@ def fact_staged(play_rows: DataFrame, catalog: DataFrame, start: int = 0) -> Dat
     then song id (NULL first); time kept as epoch milliseconds."""
     matched = match_catalog(play_rows, catalog, "exact")
     numbered = dense_sequence(matched, EVENT_ORDER + ["song_id"], "_id", start=start)
-    return _fact_columns(numbered, F.col("_id"), F.col("ts"))
+    return fact_columns(numbered, F.col("_id"), F.col("ts"))
 
 
 def fact_lookup(play_rows: DataFrame, catalog: DataFrame, order: list[str] = EVENT_ORDER, start: int = 1) -> DataFrame:
@@ -272,14 +272,14 @@ def fact_lookup(play_rows: DataFrame, catalog: DataFrame, order: list[str] = EVE
     the stored dimensions (duration at 4 decimals); time kept as epoch milliseconds."""
     matched = lookup_song_stored(play_rows, catalog)
     numbered = dense_sequence(matched, order, "_id", start=start)
-    return _fact_columns(numbered, F.col("_id"), F.col("ts"))
+    return fact_columns(numbered, F.col("_id"), F.col("ts"))
 
 
 def fact_default(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The default fact: one row per play, the lowest matching song, MD5 id, second time."""
     matched = lookup_song(play_rows, catalog)
     start = times.epoch_ms_to_second("ts")
-    return _fact_columns(matched, md5_play_id(F.col("sessionId"), start), start)
+    return fact_columns(matched, md5_play_id(F.col("sessionId"), start), start)
 
 
 def user_id_missing() -> Column:

@@ -43,3 +43,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def run_namespace(name: str) -> str:
     """A unique catalog database name for one run of a job."""
     return f"{name}_{uuid.uuid4().hex[:10]}"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

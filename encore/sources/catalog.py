@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import accept_repeated_keys
 from encore.sources.json_lines import typed_columns, is_record, with_parsed, wrapped_variant
 from encore.sources.schemas import CATALOG_FIELDS
 
@@ -36,6 +37,7 @@ def all_records(files: DataFrame) -> DataFrame:
     The lines of a file are split and filtered inside its own row, so numbering needs no
     shuffle: a file is one row however many records it holds.
     """
+    accept_repeated_keys(files.sparkSession)
     parsed = json_files(files).select(
         "path",
         F.transform(

@@ -7,7 +7,9 @@ that another system already captured. These readers produce those shapes from a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -21,14 +23,27 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
+def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The ``file_path`` of every matching file below ``root``, at any depth, empty files too."""
+    found = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern).inputFiles()
+    return spark.createDataFrame([(path,) for path in found], "file_path string")
+
+
+def below_root(path: Column, root: str) -> Column:
+    """A file's path as given by the readers here, from ``root`` on: ``2018/12/a b.json``."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/", root).rstrip("/") + "/"
+    return F.substr(plain, F.instr(plain, folder) + len(folder))
+
+
 def read_lines(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """Every line of every matching file below ``root``, at any depth, as (file_path, line_no, line).
 
     Large files are read in blocks by several tasks. A line's number is its place in its block
-    plus the lines of the file's earlier blocks. A final line break ends the last line rather
-    than starting an empty one, and an empty file has no lines.
+    plus the lines of the file's earlier blocks. Only a line feed ends a line; a carriage return is
+    part of it. A final line feed does not start another line, and an empty file has no lines.
     """
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_place"),

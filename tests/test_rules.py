@@ -28,7 +28,7 @@ def test_lines_are_numbered_in_nested_folders_and_blocks(spark, tmp_path):
     found: dict[str, dict[int, str]] = {}
     for r in rows:
         found.setdefault(r.file_path.rsplit("/", 1)[1], {})[r.line_no] = r.line
-    assert found == {"one.csv": {1: "head", 2: "x", 3: "", 4: "y"}, "big.csv": dict(enumerate(big, 1))}
+    assert found == {"one.csv": {1: "head\r", 2: "x", 3: "", 4: "y"}, "big.csv": dict(enumerate(big, 1))}
     assert sorted(r.body for r in files.read_files(spark, str(tmp_path / "a")).collect()) == ["head\r\nx\n\ny", "z"]
 
 
