@@ -56,6 +56,7 @@ def dense_sequence(
     id_col: str,
     start: int = 1,
     partitions: int | None = None,
+    spread: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` without gaps, in parallel.
 
@@ -67,13 +68,17 @@ def dense_sequence(
     one row per partition, so the offsets table is bounded by ``partitions`` and safe to
     broadcast. Ties in ``order`` number in either order, so pass an ordering that is total over
     the columns that matter.
+
+    Finding the ranges takes a look at the rows before they are placed. Where ``df`` is costly, as
+    after a join, pass ``spread``, a cheap table with the numeric first column of ``order``: a quantile
+    sketch of it gives the ranges, and ``df`` is computed once.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     laid_out = (
-        df.repartitionByRange(n, *_names(order))
+        (df.repartitionByRange(n, *_names(order)) if spread is None else _by_quantiles(df, order[0], spread, n))
         .sortWithinPartitions(*_names(order))
         .checkpoint(eager=True)
         .withColumn("_part", F.spark_partition_id())
@@ -88,6 +93,20 @@ def dense_sequence(
     )
 
 
+def _by_quantiles(df: DataFrame, column: str, spread: DataFrame, partitions: int) -> DataFrame:
+    shares = [i / partitions for i in range(1, partitions)]
+    cuts = spread.agg(F.percentile_approx(column, shares)).first()[0] if shares else None
+    value = F.col(column)
+
+    def place(cuts: list, first: int) -> Column:
+        if not cuts:
+            return F.lit(first)
+        middle = len(cuts) // 2
+        return F.when(value <= cuts[middle], place(cuts[:middle], first)).otherwise(place(cuts[middle + 1 :], first + middle + 1))
+
+    return df.repartitionById(partitions, F.when(value.isNull(), 0).otherwise(place(sorted(set(cuts or [])), 0)))
+
+
 def position_in_order(df: DataFrame, order: list[str | Column], id_col: str = "position") -> DataFrame:
     """A small, bounded result numbered from 1 in ``order``; for lookups and previews only."""
     w = Window.orderBy(*_names(order))

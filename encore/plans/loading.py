@@ -14,7 +14,7 @@ from encore.functions import times
 from encore.operators.ordering import last_per_key
 from encore.plans import star
 from encore.plans.serving import LINE_ORDER, typed_extract
-from encore.plans.staging import csv_fields, warehouse_for
+from encore.plans.staging import csv_fields, dated_lines, warehouse_for
 from encore.plans.star_queries import DIM_USERS_LATEST_SQL as _USERS_LATEST_SQL
 from encore.sources import tables
 
@@ -26,6 +26,14 @@ def file_date(column: str = "file_path") -> Column:
     return F.regexp_extract(F.col(column), DATE_IN_PATH, 1).try_cast("date")
 
 
+PLAY_LOG_TEMPLATE = "log_data/{yyyy}/{MM}/{ds}-events-*.json"
+
+
+def plays_of(spark: SparkSession, data_dir: str, dates: list[str]) -> DataFrame:
+    """The plays in the files of ``dates``, with ``ds``; the scan skips data of other dates."""
+    return dated_lines(_plays(spark, data_dir), PLAY_LOG_TEMPLATE, dates)
+
+
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.plays(tables.play_log(spark, data_dir))
 
@@ -33,10 +41,9 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_append(spark: SparkSession, data_dir: str, base: str = "2018-12-23", added: str = "2018-12-24") -> DataFrame:
     """Start a table with one file date's plays, then append the next date's plays twice."""
     cols = ["file_path", "ts", "sessionId", "itemInSession", "userId", "song"]
-    p = _plays(spark, data_dir).withColumn("_file_date", file_date())
     wh = warehouse_for(spark, "load_append")
-    wh.append(p.where(F.col("_file_date") == F.lit(base).cast("date")).select(*cols), "plays")
-    batch = p.where(F.col("_file_date") == F.lit(added).cast("date")).select(*cols)
+    wh.append(plays_of(spark, data_dir, [base]).select(*cols), "plays")
+    batch = plays_of(spark, data_dir, [added]).select(*cols)
     wh.append(batch, "plays")
     wh.append(batch, "plays")
     return wh.table("plays")
@@ -111,8 +118,8 @@ def upsert_rows(spark: SparkSession, data_dir: str, split: str = "2019-01-01") -
 
 
 def dated_facts(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Facts per play and catalog match with the file date as ``ds``."""
-    matched = star.match_catalog(plays.withColumn("ds", file_date()), catalog, "exact")
+    """Facts per play and catalog match, for plays with the date of their file as ``ds``."""
+    matched = star.match_catalog(plays, catalog, "exact")
     return matched.select(
         "ds",
         times.epoch_ms_to_second("ts").alias("start_time"),
@@ -125,10 +132,10 @@ def dated_facts(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def load_partition(spark: SparkSession, data_dir: str, dates: tuple[str, ...] = ("2018-12-24", "2018-12-24", "2018-12-25")) -> DataFrame:
     """Load facts one logical date at a time; reloading a date replaces just that date."""
-    facts = dated_facts(_plays(spark, data_dir), tables.song_catalog(spark, data_dir))
     wh = warehouse_for(spark, "load_partition")
     for ds in dates:
-        wh.replace_partitions(facts.where(F.col("ds") == F.lit(ds).cast("date")), "songplays", "ds", [ds])
+        facts = dated_facts(plays_of(spark, data_dir, [ds]), tables.song_catalog(spark, data_dir))
+        wh.replace_partitions(facts, "songplays", "ds", [ds])
     out = wh.table("songplays")
     return out.select("ds", "start_time", "session_id", "user_id", "song_id", "artist_id")
 

@@ -221,7 +221,8 @@ SELECT file_path, ts, sessionId, itemInSession, rule FROM (
 
 
 # -- lifecycle ---------------------------------------------------------------------------------
-def _table_sizes(wh: Warehouse, names: list[str]) -> DataFrame:
+def table_sizes(wh: Warehouse, names: list[str]) -> DataFrame:
+    """One row per table: ``table_name`` and ``rows``."""
     parts = [wh.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -235,7 +236,7 @@ def reset_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     log, catalog = tables.play_log(spark, data_dir), tables.song_catalog(spark, data_dir)
     wh = warehouse_for(spark, "reset_namespace")
     build_default_star(wh, log, catalog)
-    sizes = [(r["table_name"], r["rows"]) for r in _table_sizes(wh, STAR_TABLES).collect()]
+    sizes = [(r["table_name"], r["rows"]) for r in table_sizes(wh, STAR_TABLES).collect()]
     wh.reset()
     remaining = set(wh.tables())
     return spark.createDataFrame(
@@ -249,7 +250,7 @@ def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     log, catalog = tables.play_log(spark, data_dir), tables.song_catalog(spark, data_dir)
     wh = warehouse_for(spark, "drop_tables")
     build_default_star(wh, log, catalog)
-    sizes = [(r["table_name"], r["rows"]) for r in _table_sizes(wh, STAR_TABLES).collect()]
+    sizes = [(r["table_name"], r["rows"]) for r in table_sizes(wh, STAR_TABLES).collect()]
     wh.drop(STAR_TABLES)
     remaining = set(wh.tables())
     return spark.createDataFrame(

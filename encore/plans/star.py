@@ -263,15 +263,15 @@ def fact_staged(play_rows: DataFrame, catalog: DataFrame, start: int = 0) -> Dat
     """One fact per play and catalog match, numbered densely from ``start`` in event order,
     then song id (NULL first); time kept as epoch milliseconds."""
     matched = match_catalog(play_rows, catalog, "exact")
-    numbered = dense_sequence(matched, EVENT_ORDER + ["song_id"], "_id", start=start)
+    numbered = dense_sequence(matched, EVENT_ORDER + ["song_id"], "_id", start=start, spread=play_rows)
     return fact_columns(numbered, F.col("_id"), F.col("ts"))
 
 
 def fact_lookup(play_rows: DataFrame, catalog: DataFrame, order: list[str] = EVENT_ORDER, start: int = 1) -> DataFrame:
     """Exactly one fact per play, numbered densely from ``start`` in ``order``, matched against
     the stored dimensions (duration at 4 decimals); time kept as epoch milliseconds."""
-    matched = lookup_song_stored(play_rows, catalog)
-    numbered = dense_sequence(matched, order, "_id", start=start)
+    numbered = dense_sequence(play_rows, order, "_id", start=start)
+    numbered = lookup_song_stored(numbered, catalog)
     return fact_columns(numbered, F.col("_id"), F.col("ts"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.loads import Warehouse
 from encore.operators.quality import DataQualityError
-from encore.plans import jobs, staging
+from encore.plans import jobs, quality, serving, staging
 from encore.sources import tables
 from encore.streaming import incremental
 from tests import compare
@@ -142,3 +142,34 @@ def test_staged_plays_meet_every_catalog_match(spark, tmp_path):
     report = jobs.partition_counts(log, catalog, str(tmp_path / "facts"))
     assert sorted((str(r.ds), *r[1:]) for r in report.collect()) == [
         ("2018-12-01", 2, 2, True), ("2018-12-02", 1, 2, False), ("2018-12-03", 0, 0, True)]
+
+
+def test_a_play_without_time_adds_no_time_row(spark):
+    lines = [("landing/log_data/a.json", i, json.dumps(_play(i, 0, ts, "7", "free"))) for i, ts in enumerate([1543802028179, None, None])]
+    log = spark.createDataFrame(lines, "file_path string, line_no int, line string")
+    catalog = spark.createDataFrame([("a.json", _song("S1", "S"))], "path string, body string")
+    sizes = dict(map(tuple, jobs.staged_star(_wh(spark, "timeless"), log, catalog).collect()))
+    assert (sizes["songplays"], sizes["time"]) == (3, 1)
+
+
+def test_query_tables_count_their_keys(spark):
+    data = compare.data_dir("odd")
+    ext = serving.typed_extract(staging.csv_fields(spark, data)).toPandas().sort_values(["file_path", "line_no"])
+    keys = {"session_item_hist": ["session_id", "item_in_session"], "user_session_hist": ["user_id", "session_id", "item_in_session"], "song_title": ["song", "user_id"]}
+    want = {"extract": len(ext)} | {t: len(ext.dropna(subset=k).drop_duplicates(k)) for t, k in keys.items()}
+    assert dict(map(tuple, jobs.job_query_tables(spark, data).collect())) == want
+
+
+def test_quality_report_and_dropped_tables(spark):
+    data = compare.data_dir("odd")
+    log = tables.play_log(spark, data).toPandas()
+    missing = sum(not (isinstance(u, str) and u.isascii() and u.isdigit()) for u in log[log.page == "NextSong"].userId)
+    report = {r.check_name: (r.expected, r.actual, r.passed) for r in quality.star_quality_report(spark, data).collect()}
+    zero = ["fact_rows_minus_plays", "users_repeated", "songs_repeated", "artists_repeated"]
+    assert report["fact_user_null"] == (0, missing, missing == 0)
+    assert all(report[name] == (0, 0, True) for name in zero) and len(report) == 6
+    for query in (quality.drop_tables, quality.reset_namespace):
+        rows = query(spark, data).collect()
+        assert sorted(r.table_name for r in rows) == sorted(quality.STAR_TABLES)
+        assert all(r.rows_before > 0 and not r.exists_after for r in rows)
+    spark.catalog.setCurrentDatabase("default")

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections import Counter
 
 import pandas as pd
@@ -159,3 +160,38 @@ def test_exponent_text_to_bigint(spark):
     df = spark.createDataFrame([("1.54384E+12",), ("12",), ("1.5",), (" 3",), ("x",)], "t string")
     got = [(r[0], r[1]) for r in df.select(text_to_whole_bigint("t"), text_to_double("t")).collect()]
     assert got == [(1543840000000, 1543840000000.0), (12, 12.0), (None, 1.5), (None, None), (None, None)]
+
+
+SNAKE = lambda name: re.sub("([A-Z])", r"_\1", name).lower()
+
+
+def _staged(path, keep=lambda file: True):
+    """Log records as staging rows: whole registrations, user ids of digits only."""
+    for fp, ln, line in pd.read_parquet(f"{path}/log_lines.parquet").itertuples(index=False):
+        if keep(fp) and (o := _record(line)) is not None:
+            row = dict(zip([n for n, _ in LOG_FIELDS], _typed(o, LOG_FIELDS)))
+            user, registered = row["userId"] or "", row["registration"]
+            row["userId"] = int(user) if re.fullmatch("[0-9]+", user) and int(user) < 2**31 else None
+            row["registration"] = int(registered) if registered is not None and registered == int(registered) else None
+            yield fp, ln, *row.values()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staged_events_match_python(spark, folder):
+    data = compare.data_dir(folder)
+    want = _norm(_staged(data))
+    by_name, by_path = staging.stage_json_auto(spark, data), staging.stage_json_paths(spark, data)
+    assert by_path.columns == ["file_path", "line_no", *[SNAKE(n) for n, _ in LOG_FIELDS]]
+    assert _norm(by_name.collect()) == want and _norm(by_path.collect()) == want
+    day = re.search(r"\d{4}-\d\d-\d\d", next(_staged(data))[0])[0]
+    dated = _norm(r[1:] for r in staging.stage_dated(spark, data, ds=day).collect())
+    assert dated == _norm(_staged(data, lambda file: f"/{day}-" in file)) and dated
+
+
+def test_json_paths_match_keys_exactly(spark):
+    df = spark.createDataFrame([('{"a":{"b":[5,"x"]},"A":"up","ts":1,"ts":2}',), ("{}",), ("[1]",)], "line string")
+    paths = [("deep", "$.a.b[0]", "int"), ("text", "$.a.b[1]", "string"), ("upper", "$.A", "string"), ("none", "$.B", "string"), ("last", "$.ts", "bigint")]
+    rows = json_lines.parse_paths(df, paths).collect()
+    assert sorted(map(tuple, rows), key=str) == [(5, "x", "up", None, 2), (None,) * 5]
+    with pytest.raises(ValueError, match="must start with"):
+        json_lines.parse_paths(df, [("a", "a", "int")])
