@@ -26,15 +26,16 @@ _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool
 def schema_error(value: Any, schema: dict, path: str = "arguments") -> str | None:
     """The first way in which ``value`` breaks a JSON schema, or None.
 
-    Understands ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties: false`` and
+    Understands ``type`` (one or a list), ``enum``, ``required``, ``properties``, ``additionalProperties: false`` and
     ``items``. A reference to a result fits any type.
     """
     if isinstance(value, str) and value.startswith("$result:"):
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return f"{path} is not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+        return f"{path} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and not any(value == v and isinstance(value, bool) == isinstance(v, bool) for v in schema["enum"]):
         return f"{path} is not an allowed value"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -54,7 +55,18 @@ def schema_error(value: Any, schema: dict, path: str = "arguments") -> str | Non
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys and no spaces, so that equal values are equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def read_arguments(text: str | None, schema: dict | None) -> tuple[Any, str | None]:
+    """The arguments of a call and what is wrong with them; those that cannot be written as JSON stay text."""
+    try:
+        given = json.loads(text or "")
+        # Half a character, NaN and numbers out of range are read, but are not JSON.
+        canonical(given).encode()
+        return given, "unknown tool" if schema is None else schema_error(given, schema)
+    except (ValueError, RecursionError):
+        return text, "unknown tool" if schema is None else "arguments are not JSON"
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -126,11 +138,13 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
 
     If a call id occurs on several calls or several results of a conversation, the n-th call belongs
     to the n-th result, by turn and content; what is left over is a line of its own, and so is a call
-    or a result without id. NULL texts are null in JSON.
+    or a result without id or conversation. NULL texts are null in JSON. Arguments nested too deeply to be
+    read, and numbers or characters that JSON lacks, count as not JSON. Repeated rows are rows of their
+    own. An empty table gives no rows; other columns are not read.
     """
     called = F.col("tool").isNotNull() & (F.coalesce("role", F.lit("")) != "tool")
     answered = F.coalesce("role", F.lit("")) == "tool"
-    linked = messages.filter("call_id is not null")
+    linked = messages.filter("call_id is not null and conv_id is not null")
     calls = stored(_numbered(linked.filter(called).select("conv_id", "call_id", "turn", "role", "text", "tool", "arguments")), "calls")
     results = _numbered(linked.filter(answered).select("conv_id", "call_id", "turn", "text"))
     placed = replay_order(calls).withColumn("called", F.lit(True))
@@ -138,7 +152,7 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
     pairs = placed.join(results, CALL, "full")
     columns = ["conv_id", "ready", "level", "turn", "call_id", "role", "text", "tool", "arguments", "result", "called", "answered"]
     pairs = pairs.withColumn("turn", F.coalesce("turn", "result_turn")).withColumn("ready", F.when(F.col("called"), F.col("ready")).otherwise(F.col("turn")))
-    plain = messages.filter(F.col("call_id").isNull() | ~(called | answered)).select(
+    plain = messages.filter(F.col("call_id").isNull() | F.col("conv_id").isNull() | ~(called | answered)).select(
         "conv_id", F.col("turn").alias("ready"), F.lit(0).alias("level"), "turn", "call_id", "role", "text", "tool", "arguments",
         F.lit(None).cast("string").alias("result"), F.when(called, True).alias("called"), F.when(answered, True).alias("answered"),
     )
@@ -151,13 +165,7 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
             for m in batch.select(columns[1:]).to_pylist():
                 problem, line = None, {"content": m["text"], "role": m["role"]}
                 if m["called"]:
-                    try:
-                        given = json.loads(m["arguments"] or "")
-                    except ValueError:
-                        given, problem = m["arguments"], "arguments are not JSON"
-                    if m["tool"] not in schemas:
-                        problem = "unknown tool"
-                    problem = problem or schema_error(given, schemas[m["tool"]])
+                    given, problem = read_arguments(m["arguments"], schemas.get(m["tool"]))
                     problem = problem or ("circular" if m["ready"] is None else None if m["answered"] else "no result")
                     line["call"] = {"arguments": given, "id": m["call_id"], "name": m["tool"]}
                     if m["answered"]:

@@ -15,6 +15,9 @@ from encore.llm.words import lower_ascii
 #: (verdict, rule): a host with all its subdomains, and the beginning of the path.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
+#: Rows of the graph of hosts, or of its ranks, in one part.
+ROWS_A_PART = 1_000_000
+
 
 def _after_scheme(url: Column) -> Column:
     at = F.instr(url, "://")
@@ -50,6 +53,16 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return links.filter("source <> '' and target <> '' and source <> target").distinct()
 
 
+def _compact(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read in as few parts as its rows need.
+
+    Each round shuffles the graph of hosts, which is small beside the pages. Dealt over as many parts
+    as those, the rounds would leave a great many files of a few bytes.
+    """
+    df = stored(df, name)
+    return df.coalesce(df.count() // ROWS_A_PART + 1)
+
+
 def host_ranks(seeds: DataFrame, links: DataFrame, rounds: int = 10, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``(host, trust, distrust)`` after propagation from ``seeds`` with the same columns.
 
@@ -57,15 +70,16 @@ def host_ranks(seeds: DataFrame, links: DataFrame, rounds: int = 10, damping: fl
     Ranks only grow. Propagation ends when ``rounds`` more of it reach no new host and raise no rank
     by more than ``tolerance`` of itself, so hosts far from every seed are ranked as exactly as others.
     """
+    links = _compact(links, "host-links")
     outgoing = links.groupBy("source").agg(F.count(F.lit(1)).alias("outgoing"))
     incoming = links.groupBy("target").agg(F.count(F.lit(1)).alias("incoming"))
     edges = links.join(outgoing, "source").join(incoming, "target")
     nothing = F.lit(0.0)
     forward = edges.select(F.col("source").alias("giver"), F.col("target").alias("taker"), (damping / F.col("outgoing")).alias("of_trust"), nothing.alias("of_distrust"))
     backward = edges.select("target", "source", nothing, damping / F.col("incoming"))
-    shares = stored(forward.union(backward), "host-shares")
+    shares = _compact(forward.union(backward), "host-shares")
     given = lambda rank: ((1 - damping) * F.col(rank)).alias(rank)
-    ranks = seeds = stored(seeds.select("host", given("trust"), given("distrust")), "host-seeds")
+    ranks = seeds = _compact(seeds.select("host", given("trust"), given("distrust")), "host-seeds")
     while True:
         grown = ranks
         for _ in range(rounds):
@@ -74,7 +88,7 @@ def host_ranks(seeds: DataFrame, links: DataFrame, rounds: int = 10, damping: fl
             )
             both = seeds.union(passed.filter("trust > 0 or distrust > 0"))
             grown = both.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        grown = stored(grown, "host-ranks")
+        grown = _compact(grown, "host-ranks")
         before = ranks.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
         rises = lambda rank: F.col(rank) - F.coalesce(f"old_{rank}", nothing) > tolerance * F.col(rank)
         settled = grown.join(before, "host", "left").filter(rises("trust") | rises("distrust")).isEmpty()

@@ -118,6 +118,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert tool_calls.format_conversations(spark.createDataFrame([], schema), tools).isEmpty()
 
 
+def test_odd_arguments_are_reported_not_fatal(spark):
+    # Invented calls; several arguments are deliberately broken.
+    schema = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, ready string"
+    arguments = {
+        "half": '{"x": "\\ud83d"}', "deep": "[" * 100_000, "nested": '{"x": ' + "[" * 3000 + "]" * 3000 + "}", "nan": '{"x": NaN}', "huge": '{"x": 1e999}',
+        "null": '{"x": null}', "true": '{"y": true}', "one": '{"y": 1}', "list": '{"x": [1]}', "none": None,
+    }
+    rows = [(1, i, "assistant", None, name, "f", text, "r") for i, (name, text) in enumerate(arguments.items())]
+    rows += [(1, 50 + i, "tool", "ok", name, None, None, "r") for i, name in enumerate(arguments)]
+    rows += [(None, 1, "assistant", None, "lost", "f", "{}", "r"), (None, 2, "tool", "x", "lost", None, None, "r")]
+    tools = {"f": {"properties": {"x": {"type": ["string", "null"]}, "y": {"enum": [1, "a"]}}}}
+    got = tool_calls.format_conversations(spark.createDataFrame(rows, schema), tools).collect()
+    found = {r.call_id: r.problem for r in got if r.conv_id}
+    broken = "arguments are not JSON"
+    assert found.pop("nested") in (broken, "arguments.x is not of type string or null")
+    assert found == {
+        "half": broken, "deep": broken, "nan": broken, "huge": broken, "none": broken, "null": None, "one": None,
+        "true": "arguments.y is not an allowed value", "list": "arguments.x is not of type string or null",
+    }
+    assert sorted(r.problem for r in got if r.conv_id is None) == ["no call", "no result"]
+    assert all(json.loads(r.line) for r in got)
+
+
 def test_call_ids_may_come_back(spark):
     # An invented conversation whose call ids start anew in each turn.
     schema = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string"
