@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.tasks import map_batches, share_package
-from encore.llm.words import hash_pieces, in_chunks, joined, pieces
+from encore.llm.words import PART, hash_pieces, in_chunks, joined, pieces
 from encore.sources.tables import read_table
 
 DIMENSIONS = 32
@@ -76,7 +76,7 @@ def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         places, signs = _random_vectors()
         table, uses = np.zeros(TABLE * DIMENSIONS), np.zeros(TABLE)
         for batch in batches:
-            for _, texts in in_chunks(batch.column(0).cast(pa.binary()).to_pylist()):
+            for _, texts in in_chunks(batch.column(0).cast(pa.binary()).to_pylist(), 2 * PART):
                 letters, shapes, lengths = _read(texts)
                 owner = np.repeat(np.arange(len(lengths)), lengths)
                 left = np.flatnonzero(owner[1:] == owner[:-1])
@@ -97,7 +97,7 @@ def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def pool(texts: list[bytes | None], vectors: np.ndarray) -> np.ndarray:
     """Per text the mean vectors of its letters and of its shapes, and the logarithm of its length."""
     pooled = np.zeros((len(texts), 2 * DIMENSIONS + 1), np.float32)
-    for first, chunk in in_chunks(texts):
+    for first, chunk in in_chunks(texts, PART):
         letters, shapes, lengths = _read(chunk)
         ends = np.cumsum(lengths)
         for row, start, end in zip(pooled[first:], ends - lengths, ends):
