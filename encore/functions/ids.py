@@ -15,3 +15,11 @@ def md5_play_id(session_id: Column, start_time: Column) -> Column:
     NULL, unlike ``concat_ws``), and it repeats for two plays of a session in one second.
     """
     return F.md5(F.concat(session_id.cast("string"), F.date_format(start_time, SECOND_FORMAT)))
+
+
+def row_key(columns: list[str]) -> Column:
+    """A key that two rows share if they are equal in all ``columns``, where NULL equals NULL.
+
+    It is a SHA-256 of the named values, much shorter than the rows it stands for.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -84,12 +84,15 @@ class Warehouse:
 
     # -- plain writes ------------------------------------------------------------------------
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Append rows, creating the table on first use. Running it twice duplicates rows."""
+        """Append rows, creating the table on first use. Running it twice duplicates rows.
+
+        A table that is partitioned needs ``partition_by`` each time; partitions without new rows keep their files.
+        """
         writer = df.write.format("parquet").mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if not self.exists(table):
             writer = writer.option("path", f"{self.location}/{table}/data")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.name(table))
 
     def replace(self, df: DataFrame, table: str) -> None:

@@ -64,21 +64,21 @@ def resolved_titles(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_resolved_songs(play_rows: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every play with the ``song_id`` and ``artist_id`` that ``resolved`` has for it, in one scan of the plays.
+def with_resolved_songs(play_rows: DataFrame, resolved: DataFrame, give: tuple[str, ...] = ("song_id", "artist_id")) -> DataFrame:
+    """Every play with the columns ``give`` that ``resolved`` has for it, in one scan of the plays.
 
     Songs that make up much of all plays would gather in one task of a shuffled join. They are few, so
     they are broadcast first; the plays they settle then pass the join spread over many tasks.
     """
     found = resolved.where("song_id is not null")
     total = resolved.agg(F.sum("plays")).first()[0] or 0
-    popular = found.where(F.col("plays") > POPULAR_SHARE * total).select(*[F.col(c).alias(f"_{c}") for c in PLAYED], F.struct("song_id", "artist_id").alias("_popular"))
+    popular = found.where(F.col("plays") > POPULAR_SHARE * total).select(*[F.col(c).alias(f"_{c}") for c in PLAYED], F.struct(*give).alias("_popular"))
     known = play_rows.join(F.broadcast(popular), [F.col(c) == F.col(f"_{c}") for c in PLAYED], "left").drop(*[f"_{c}" for c in PLAYED])
-    others = found.where(F.col("plays") <= POPULAR_SHARE * total).select(*PLAYED, F.struct("song_id", "artist_id").alias("_other"))
+    others = found.where(F.col("plays") <= POPULAR_SHARE * total).select(*PLAYED, F.struct(*give).alias("_other"))
     open_song = F.when(F.col("_popular").isNull(), F.col("song"))
     joined = star.left_join_keys(known, others.withColumnsRenamed({c: f"r_{c}" for c in PLAYED}), [(open_song, "r_song"), (F.col("artist"), "r_artist"), (F.col("length"), "r_length")], ["_other"])
     song = F.coalesce("_popular", "_other")
-    return joined.select(*play_rows.columns, song["song_id"].alias("song_id"), song["artist_id"].alias("artist_id"))
+    return joined.select(*play_rows.columns, *[song[c].alias(c) for c in give])
 
 
 def resolve_songs(wh: Warehouse, log: DataFrame, catalog: DataFrame) -> DataFrame:
