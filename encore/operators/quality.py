@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = "check_name string, expected bigint, actual bigint, passed boolean"
@@ -43,6 +43,28 @@ class Check:
         )
 
 
+class Tally:
+    """Counts over rows on their way into a table, so that checks need not read the table again.
+
+    ``counts`` names aggregates. ``through`` adds them to rows that are then written once. No shuffle may
+    follow it, as a lost executor could let rows before a shuffle count twice.
+    """
+
+    def __init__(self, **counts: Column):
+        self._counts = counts
+        self._seen = Observation()
+
+    def through(self, df: DataFrame) -> DataFrame:
+        return df.observe(self._seen, *[c.alias(name) for name, c in self._counts.items()])
+
+    def __getitem__(self, count: str) -> int:
+        """The count after the write; 0 if there were no rows."""
+        return self._seen.get.get(count) or 0
+
+    def check(self, name: str, count: str, expected: int) -> Check:
+        return Check(name, lambda s: s.createDataFrame([(self[count],)], "actual bigint"), expected)
+
+
 def run_checks(spark: SparkSession, checks: list[Check]) -> DataFrame:
     """Evaluate every check; a check that returns no row counts as failed with a NULL actual."""
     declared = spark.createDataFrame(

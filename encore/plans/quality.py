@@ -16,6 +16,7 @@ from encore.operators.quality import (
     Check,
     ConformanceError,
     DataQualityError,
+    Tally,
     assert_conforms,
     null_counts,
     repeated_keys,
@@ -124,34 +125,29 @@ WHERE userId IS NOT NULL GROUP BY userId HAVING count(*) > 1
 
 
 # -- the default star and its report -----------------------------------------------------------
-def build_default_star(wh: Warehouse, log: DataFrame, catalog: DataFrame) -> None:
+def build_default_star(wh: Warehouse, log: DataFrame, catalog: DataFrame) -> Tally:
     """Write the default star: facts one per play, users latest, songs and artists first, time
-    per second."""
+    per second. Returns the number of facts (``rows``) and of those without a user (``no_user``)."""
     play_rows = star.plays(log)
-    wh.replace(star.fact_default(play_rows, catalog), "songplays")
+    facts = Tally(rows=F.count(F.lit(1)), no_user=F.count_if(F.col("user_id").isNull()))
+    wh.replace(facts.through(star.fact_default(play_rows, catalog)), "songplays")
     wh.replace(star.users_latest(play_rows), "users")
     wh.replace(star.songs_first(catalog), "songs")
     wh.replace(star.artists_first(catalog), "artists")
     wh.replace(star.time_seconds(play_rows), "time")
+    return facts
 
 
-def star_checks(wh: Warehouse, log: DataFrame) -> list[Check]:
-    """Completeness, uniqueness and consistency of the default star's keys."""
+def star_checks(wh: Warehouse, log: DataFrame, loaded: Tally) -> list[Check]:
+    """Completeness, uniqueness and consistency of the default star's keys; ``loaded`` is what its load counted."""
     facts = wh.table("songplays")
-    plays = star.plays(log)
 
     def repeated(table: str, key: str):
         return lambda s: repeated_keys(wh.table(table), key, table).agg(F.count(F.lit(1)))
 
     return [
-        Check("fact_user_null", lambda s: facts.agg(F.count_if(F.col("user_id").isNull())), 0),
-        Check(
-            "fact_rows_minus_plays",
-            lambda s: facts.select(F.lit(1).alias("d"))
-            .unionByName(plays.select(F.lit(-1).alias("d")))
-            .agg(F.sum("d")),
-            0,
-        ),
+        loaded.check("fact_user_null", "no_user", 0),
+        Check("fact_rows_minus_plays", lambda s: star.plays(log).agg(F.lit(loaded["rows"]) - F.count(F.lit(1))), 0),
         Check("users_repeated", repeated("users", "user_id"), 0),
         Check("songs_repeated", repeated("songs", "song_id"), 0),
         Check("artists_repeated", repeated("artists", "artist_id"), 0),
@@ -167,8 +163,8 @@ def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the default star and report whether its keys are complete, unique and consistent."""
     log, catalog = tables.play_log(spark, data_dir), tables.song_catalog(spark, data_dir)
     wh = warehouse_for(spark, "star_quality_report")
-    build_default_star(wh, log, catalog)
-    return report_of(lambda: checked_report(wh, star_checks(wh, log)))
+    loaded = build_default_star(wh, log, catalog)
+    return report_of(lambda: checked_report(wh, star_checks(wh, log, loaded)))
 
 
 # -- conformance -------------------------------------------------------------------------------

@@ -149,16 +149,37 @@ def time_parts(df: DataFrame, column: str = "start_time") -> DataFrame:
 
 
 # -- catalog matching --------------------------------------------------------------------------
-NULL_KEY_SPREAD = 64
+#: Rows that would gather in one task are spread over this many parts, or one per shuffle partition if those are more.
+LEAST_SPREAD = 64
+#: A key with more than this share of all rows is spread, so there are at most as many as its inverse.
+FREQUENT_SHARE = 1 / 1000
 
 
-def left_join_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, str]], right_cols: list[str]) -> DataFrame:
-    """Left-join on equal keys, one scan of each side; NULL never matches.
+def frequent_keys(rows: DataFrame, keys: list[Column]) -> list[int]:
+    """Hashes of the keys that more than ``FREQUENT_SHARE`` of the rows have, from a sketch of all rows.
 
-    Rows with a NULL key part carry an extra join key, a hash of the event spread over
-    ``NULL_KEY_SPREAD`` values (0 for every other row and for the right side), so in a
-    shuffle join they do not all land on the one reducer that NULL hashes to.
+    The sketch has a fixed size. Rows with a NULL key part are not counted.
     """
+    known = rows.select(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).dropna()
+    most = int(1 / FREQUENT_SHARE)
+    top = F.call_function("approx_top_k", F.xxhash64(*known.columns), F.lit(most), F.lit(10 * most))
+    found = known.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    return [t["item"] for t in found["top"] if t["count"] > FREQUENT_SHARE * found["rows"]]
+
+
+def left_join_keys(
+    left: DataFrame, right: DataFrame, pairs: list[tuple[Column, str]], right_cols: list[str], spread_frequent: bool = False
+) -> DataFrame:
+    """Left-join on equal keys of equal types; NULL never matches.
+
+    An extra join key keeps large groups of rows out of a single task of a shuffled join. It is a hash of
+    the event for rows with a NULL key part and, with ``spread_frequent``, for rows with a frequent key,
+    whose few rows on the right are repeated for every value. It is 0 for all others.
+
+    Finding the frequent keys reads the key columns of ``left`` once more, at the call.
+    """
+    frequent = frequent_keys(left, [k for k, _ in pairs]) if spread_frequent else []
+    parts = max(LEAST_SPREAD, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cols = left.columns
     # Narrow columns only: hashing whole rows would make every query read every column.
     event = [c for c in ("ts", "sessionId", "itemInSession") if c in cols] or cols
@@ -167,11 +188,17 @@ def left_join_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[Column,
     has_keys = F.lit(True)
     for i in range(len(pairs)):
         has_keys = has_keys & F.col(f"_k{i}").isNotNull()
-    spread = F.when(has_keys, F.lit(0)).otherwise(F.pmod(F.xxhash64(*event), F.lit(NULL_KEY_SPREAD)))
+    alone = has_keys
+    every_part = F.lit(0)
+    if frequent:
+        alone = has_keys & ~F.xxhash64(*[f"_k{i}" for i in range(len(pairs))]).isin(frequent)
+        is_frequent = F.xxhash64(*[rk for _, rk in pairs]).isin(frequent)
+        every_part = F.explode(F.when(is_frequent, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))))
+    spread = F.when(alone, F.lit(0)).otherwise(F.pmod(F.xxhash64(*event), F.lit(parts)))
     keyed = keyed.withColumn("_kspread", spread.cast("int"))
     renamed = right.select(
         *[F.col(rk).alias(f"_r{i}") for i, (_, rk) in enumerate(pairs)],
-        F.lit(0).alias("_rspread"),
+        every_part.alias("_rspread"),
         *[F.col(c) for c in right_cols],
     )
     cond = [keyed[f"_k{i}"] == renamed[f"_r{i}"] for i in range(len(pairs))]
@@ -200,7 +227,7 @@ def match_catalog(play_rows: DataFrame, catalog: DataFrame, duration: str = "exa
     right = right.select("title", "artist_name", right_len, "song_id", "artist_id",
                          F.col("file_path").alias("catalog_file"))
     pairs = [(F.col("song"), "title"), (F.col("artist"), "artist_name"), (left_len, right_len)]
-    return left_join_keys(play_rows, right, pairs, ["song_id", "artist_id", "catalog_file"])
+    return left_join_keys(play_rows, right, pairs, ["song_id", "artist_id", "catalog_file"], spread_frequent=True)
 
 
 def lowest_song_per_match(catalog: DataFrame) -> DataFrame:
@@ -215,7 +242,7 @@ def lookup_song(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each play at most one catalog match, the smallest song id; never changes the row count."""
     keys = lowest_song_per_match(catalog)
     pairs = [(F.col("song"), "title"), (F.col("artist"), "artist_name"), (F.col("length"), "duration")]
-    return left_join_keys(play_rows, keys, pairs, ["song_id", "artist_id"])
+    return left_join_keys(play_rows, keys, pairs, ["song_id", "artist_id"], spread_frequent=True)
 
 
 def lookup_song_stored(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -230,7 +257,7 @@ def lookup_song_stored(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = stored.groupBy("title", "artist_name", "duration").agg(F.min("song_id").alias("song_id"))
     keys = keys.join(stored.select("song_id", "artist_id"), "song_id", "inner")
     pairs = [(F.col("song"), "title"), (F.col("artist"), "artist_name"), (F.col("length"), "duration")]
-    return left_join_keys(play_rows, keys, pairs, ["song_id", "artist_id"])
+    return left_join_keys(play_rows, keys, pairs, ["song_id", "artist_id"], spread_frequent=True)
 
 
 # -- facts -------------------------------------------------------------------------------------
