@@ -253,8 +253,12 @@ FROM {_PLAYS_SQL} p LEFT JOIN song_catalog c
 
 # -- rows, filters, projections ----------------------------------------------------------------
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity log with each distinct whole row once."""
-    return tables.play_log(spark, data_dir).select(*PLAY_LOG_COLUMNS).distinct()
+    """The activity log with each distinct whole row once.
+
+    Equal rows are brought together first. Few rows repeat, so a task that removed repeats while it reads
+    would hold its whole part of the log.
+    """
+    return tables.play_log(spark, data_dir).select(*PLAY_LOG_COLUMNS).repartition(*PLAY_LOG_COLUMNS).distinct()
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM play_log"

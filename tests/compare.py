@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -65,3 +66,9 @@ def diff(df, con, sql: str, show: int = 5) -> str:
         f"spark rows {sum(got.values())}, sql rows {sum(want.values())}\n"
         f"only in spark: {extra}\nonly in sql: {missing}"
     )
+
+
+def first_step(df) -> str:
+    """The first operator above the scan that keeps rows: a sort, an aggregate or a shuffle."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"(Sort|HashAggregate|Exchange)\b", plan[: plan.index("FileScan")])[-1]

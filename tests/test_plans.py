@@ -47,3 +47,7 @@ def test_dated_template_selects_file_date(spark):
     )
     got = df.select(staging.template_date(F.col("file_path"), staging.DATED_LOG_TEMPLATE).cast("string")).collect()
     assert [r[0] for r in got] == ["2018-12-24", None, "2018-12-25", None]
+
+
+def test_equal_rows_are_brought_together_before_they_are_compared(spark):
+    assert compare.first_step(star_queries.distinct_rows(spark, compare.data_dir("sf0.001"))) == "Exchange"
