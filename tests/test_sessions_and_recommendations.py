@@ -1,10 +1,13 @@
 """Session summaries from a restarted stream of made-up files, and recommended songs on whole logs."""
 
+import re
+
 import pytest
 
 from encore.operators.loads import Warehouse
 from encore.plans import recommend
 from encore.session import run_namespace
+from encore.sources import tables
 from encore.streaming import sessions
 from tests.compare import data_dir
 from tests.listening import later_hits
@@ -62,3 +65,10 @@ def test_few_songs_and_no_plays(spark):
     got = {tuple(r) for r in recommend.recommended_songs(log, catalog).collect()}
     assert got == {(0, 1, "S1"), (0, 2, "S2"), (1, 1, "S2")}
     assert recommend.recommended_songs(log.limit(0), catalog).count() == 0
+
+
+def test_new_events_are_shuffled_once_by_their_key(spark):
+    """Stored events are looked up by the same key, so the join needs no other shuffle of the batch."""
+    events = sessions.session_events(tables.play_log(spark, data_dir("sf0.001")))
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan)) == ["event_key"]
