@@ -126,3 +126,9 @@ def test_null_counts_and_repeated_keys(spark):
     df = spark.createDataFrame([("a", None), ("a", ""), (None, "x")], "k string, v string")
     assert sorted(map(tuple, quality.null_counts(df).collect())) == [("k", 1, False), ("v", 1, False)]
     assert [tuple(r) for r in quality.repeated_keys(df, "k", "t").collect()] == [("t", "a", 2)]
+
+
+def test_numbered_rows_keep_only_the_columns_asked_for(spark):
+    rows = spark.createDataFrame([(3, "c", "x"), (1, "a", "y"), (2, "b", "z")], "place int, name string, other string")
+    numbered = ordering.dense_sequence(rows, ["place"], "id", keep=["name"])
+    assert sorted(map(tuple, numbered.collect())) == [(1, "a"), (2, "b"), (3, "c")]
