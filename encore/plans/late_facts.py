@@ -36,6 +36,14 @@ def _on(days: list):
 
 
 # -- late and repeated plays -------------------------------------------------------------------
+def each_play_once(plays: DataFrame) -> DataFrame:
+    """Plays that are equal in every column but the file as one row, with their earliest ``ds`` as ``file_date``.
+
+    Equal plays are brought together first. Few repeat, so a task that merged them while it reads would hold all its plays.
+    """
+    return plays.repartition(*EVENT).groupBy("event_date", *EVENT).agg(F.min("ds").alias("file_date"))
+
+
 def add_plays(wh: Warehouse, log: DataFrame, dates: list[str], template: str = PLAY_LOG_TEMPLATE) -> None:
     """Store the plays in the files of ``dates`` that are not stored yet, each under the day it happened.
 
@@ -44,7 +52,7 @@ def add_plays(wh: Warehouse, log: DataFrame, dates: list[str], template: str = P
     becomes visible as a whole, so a rerun, also after a failure, adds what is missing and nothing else.
     """
     plays = dated_lines(star.plays(log), template, dates).withColumn("event_date", event_date("ts"))
-    batch = plays.groupBy("event_date", *EVENT).agg(F.min("ds").alias("file_date")).withColumn("play_key", row_key(EVENT))
+    batch = each_play_once(plays).withColumn("play_key", row_key(EVENT))
     if wh.exists(FACTS):
         stored = wh.table(FACTS).where(_on(_days(plays))).select("play_key")
         batch = batch.join(stored, "play_key", "left_anti")

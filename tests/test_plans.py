@@ -3,7 +3,7 @@ and a keyed lookup reads one bucket."""
 
 import pytest
 
-from encore.plans import serving, star_queries, staging
+from encore.plans import late_facts, serving, star_queries, staging
 from tests import compare
 
 
@@ -51,3 +51,8 @@ def test_dated_template_selects_file_date(spark):
 
 def test_equal_rows_are_brought_together_before_they_are_compared(spark):
     assert compare.first_step(star_queries.distinct_rows(spark, compare.data_dir("sf0.001"))) == "Exchange"
+
+
+def test_repeated_plays_are_brought_together_before_they_are_merged(spark):
+    plays = star_queries.filter_plays(spark, compare.data_dir("sf0.001")).selectExpr("*", "date'2018-12-03' as ds", "date'2018-12-03' as event_date")
+    assert compare.first_step(late_facts.each_play_once(plays)) == "Exchange"
