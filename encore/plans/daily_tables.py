@@ -8,6 +8,8 @@ Within a part, rows are sorted by partition key and clustering key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,17 +105,17 @@ STORED_TABLES = {
 def store_listening(wh: Warehouse, log: DataFrame, catalog: DataFrame, csv_log: DataFrame) -> None:
     """Store the facts and users of the activity log, cut by listener, and the query tables of the CSV log."""
     play_rows = star.plays(log)
-    parted = lambda df, table, part: wh.replace_partitions(df.withColumn("part", part), table, "part", _parts(df, part), STORED_TABLES[table])
-    parted(star.fact_default(play_rows, catalog), "songplays", _by_hash("user_id"))
-    parted(star.users_latest(play_rows), "users", _by_hash("user_id"))
-    extract = serving.typed_extract(csv_lines.split_lines(csv_log))
-    for table, (build, *_) in serving.SERVING_TABLES.items():
-        _, _, part, by = QUERY_TABLES[table]
-        parted(build(extract), table, part(by))
 
+    def parted(df: DataFrame, table: str, cut: Callable[[str], Column], by: str) -> None:
+        # The parts of a hash are known. To look for them would build the table once more.
+        parts = list(range(PARTS)) if cut is _by_hash else [r[0] for r in df.select(cut(by)).distinct().collect()]
+        wh.replace_partitions(df.withColumn("part", cut(by)), table, "part", parts, STORED_TABLES[table])
 
-def _parts(df: DataFrame, part: Column) -> list[int]:
-    return [r[0] for r in df.select(part).distinct().collect()]
+    parted(star.fact_default(play_rows, catalog), "songplays", _by_hash, "user_id")
+    parted(star.users_latest(play_rows), "users", _by_hash, "user_id")
+    extract = serving.typed_extract(csv_lines.split_lines(csv_log))
+    for table, (build, *_) in serving.SERVING_TABLES.items():
+        parted(build(extract), table, *QUERY_TABLES[table][2:])
 
 
 def forget_listener(wh: Warehouse, user_id: int) -> DataFrame:

@@ -101,3 +101,13 @@ def test_parts_without_rows_are_emptied(spark, tmp_path):
     assert sorted(map(str, (tuple(r) for r in wh.table("t").collect()))) == ["(1, 1)", "(None, 3)"]
     wh.replace_partitions(rows.limit(0), "t", "part", [1, 9])
     assert [tuple(r) for r in wh.table("t").collect()] == [(None, 3)]
+
+
+def test_tables_cut_by_a_hash_are_not_built_to_find_their_parts(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(Warehouse, "replace_partitions", lambda wh, df, table, part, values, sort_by=(): stored.update({table: values}))
+    data = data_dir("sf0.001")
+    wh = Warehouse(spark, "unused", "unused")
+    daily_tables.store_listening(wh, tables.play_log(spark, data), tables.song_catalog(spark, data), tables.csv_lines(spark, data))
+    every = list(range(daily_tables.PARTS))
+    assert [stored[t] for t in ("songplays", "users", "song_title")] == [every] * 3
