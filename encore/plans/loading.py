@@ -86,20 +86,12 @@ def insert_ignore(spark: SparkSession, data_dir: str, split: str = "song_data/M"
 
 def upsert_columns(spark: SparkSession, data_dir: str, split_ts: int = 1546300800000) -> DataFrame:
     """Load users in two batches split at a time; a known user only gets the newer level."""
-    p = star.with_user_id(_plays(spark, data_dir)).where(F.col("user_id").isNotNull())
-    order = [f"_e_{c}" for c in star.EVENT_ORDER]
-    rows = p.select(
-        "user_id",
-        F.col("firstName").alias("first_name"),
-        F.col("lastName").alias("last_name"),
-        "gender",
-        "level",
-        *[F.col(c).alias(o) for c, o in zip(star.EVENT_ORDER, order)],
-    )
-    cols = ["user_id", "first_name", "last_name", "gender", "level"]
+    plays = _plays(spark, data_dir)
+    before = F.col("ts") < split_ts
     wh = warehouse_for(spark, "upsert_columns")
-    for batch in (rows.where(F.col("_e_ts") < split_ts), rows.where(~(F.col("_e_ts") < split_ts) | F.col("_e_ts").isNull())):
-        wh.upsert(batch, "users", ["user_id"], order, update=["level"], columns=cols)
+    for batch in (plays.where(before), plays.where(~before | F.col("ts").isNull())):
+        rows, order = star.user_rows(batch, star.EVENT_ORDER)
+        wh.upsert(rows, "users", ["user_id"], order, update=["level"], columns=star.USER_COLUMNS)
     return wh.table("users")
 
 
