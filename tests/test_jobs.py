@@ -109,6 +109,17 @@ def test_stream_restart_adds_nothing(spark):
     assert [r.level for r in incremental.users(wh).collect()] == ["paid"]
 
 
+def test_a_batch_shuffles_only_the_songs_it_plays(spark):
+    # Made-up songs, of which the batch plays two; one is listed twice.
+    songs = [(f"s{i}", "A", i) for i in range(1000)] + [("s7", "A", -7), (None, "A", -1), ("s8", "B", -8)]
+    catalog = spark.createDataFrame(songs, "title string, artist_name string, n int")
+    plays = spark.createDataFrame([("s7", "A"), ("s7", "A"), ("s8", "A"), ("gone", "A"), ("s9", None)], "song string, artist string")
+    found = incremental.played_songs(catalog, plays)
+    assert sorted(r.n for r in found.collect()) == [-7, 7, 8]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan
+
+
 def test_stage_dated_rerun_same_rows(spark):
     data = compare.data_dir("sf0.01")
     a = _rows(staging.stage_dated(spark, data))
