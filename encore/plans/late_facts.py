@@ -89,10 +89,11 @@ def job_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_without_songs(wh: Warehouse, play_rows: DataFrame) -> None:
     """Store all plays as facts that know the played title but no catalog song yet."""
     start = epoch_ms_to_second("ts")
+    by_day = lambda rows: rows.hint("rebalance", "event_date")
+    dated = star.with_short_texts(play_rows.select(*star.FACT_SOURCES, *PLAYED, start.cast("date").alias("event_date")), by_day)
     unknown = [F.lit(None).cast("string").alias(c) for c in ("song_id", "artist_id", "song_from")]
-    facts = star.fact_columns(play_rows.select("*", *unknown), md5_play_id(F.col("sessionId"), start), start, extra=[*PLAYED, "song_from"])
-    dated = facts.withColumn("event_date", F.col("start_time").cast("date"))
-    wh.append(dated.hint("rebalance", "event_date"), FACTS, partition_by=["event_date"])
+    facts = star.fact_columns(dated.select("*", *unknown), md5_play_id(F.col("sessionId"), start), start, extra=[*PLAYED, "song_from", "event_date"])
+    wh.append(facts.select(*[c for c in facts.columns if c != "event_date"], "event_date"), FACTS, partition_by=["event_date"])
 
 
 def fill_songs(wh: Warehouse, catalog: DataFrame) -> None:
@@ -107,18 +108,19 @@ def fill_songs(wh: Warehouse, catalog: DataFrame) -> None:
     match = F.min(F.struct("folder", "song_id", "file_path", "artist_id")).alias("m")
     songs = catalog.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).agg(match)
     open_plays = wh.table(FACTS).where("song_id is null and event_date is not null").groupBy("event_date", *PLAYED).agg(F.count(F.lit(1)).alias("plays"))
+    given = ["song_id", "artist_id", "song_from"]
     found = open_plays.join(songs, PLAYED).select("event_date", *PLAYED, "plays", "m.song_id", "m.artist_id", F.col("m.folder").alias("song_from"))
-    wh.replace(found, "found_songs")
+    wh.replace(found.groupBy(*PLAYED, *given).agg(F.sum("plays").alias("plays"), F.collect_set("event_date").cast("array<date>").alias("days")), "found_songs")
     found = wh.table("found_songs")
-    days = _days(found)
+    days = _days(found.select(F.explode("days").alias("event_date")))
     if not days:
         return
-    given = ["song_id", "artist_id", "song_from"]
-    resolved = found.groupBy(*PLAYED, *given).agg(F.sum("plays").alias("plays"))
     facts = wh.table(FACTS)
-    stored = facts.where(_on(days)).withColumnsRenamed({c: f"old_{c}" for c in given})
-    filled = with_resolved_songs(stored, resolved, tuple(given)).withColumns({c: F.coalesce(f"old_{c}", c) for c in given})
-    wh.replace_partitions(filled.select(*facts.columns), FACTS, "event_date", days)
+    stored = facts.where(_on(days))
+    # The id follows from other columns, so the join need not move it.
+    still_open = stored.where("song_id is null").drop("songplay_id", *given)
+    filled = with_resolved_songs(still_open, found, tuple(given)).withColumn("songplay_id", md5_play_id(F.col("session_id"), F.col("start_time")))
+    wh.replace_partitions(stored.where("song_id is not null").unionByName(filled), FACTS, "event_date", days)
 
 
 def fill_report(wh: Warehouse, folders: DataFrame) -> DataFrame:

@@ -78,6 +78,18 @@ def test_a_song_once_given_stays(spark, tmp_path):
     assert _files(tmp_path) == after
 
 
+def test_a_song_found_on_several_days_is_one_row(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    plays = [_row(0, 0, agent="ua"), _row(0, 1), _row(0, 1, session=2), _row(0, 2, song="T")]
+    late_facts.store_without_songs(wh, spark.createDataFrame(plays, LOG))
+    ids = lambda: Counter((r.songplay_id, r.user_agent, r.location) for r in wh.table("songplays").collect())
+    before = ids()
+    catalog = spark.createDataFrame([("B", "song_data/B/1", "S", "A", 1.5, "S2", "A2")], "folder string, file_path string, title string, artist_name string, duration double, song_id string, artist_id string")
+    late_facts.fill_songs(wh, catalog)
+    assert [(r.song, r.plays, len(r.days)) for r in wh.table("found_songs").collect()] == [("S", 3, 2)]
+    assert ids() == before and len(before) == 4
+
+
 def test_monthly_listeners_count_days_and_gaps(spark):
     heard = {("1", "A"): [0, 1, 29, 60], ("2", "A"): [28], ("1", "B"): [0], ("x", "B"): [5], ("3", "C"): [90]}
     log = spark.createDataFrame([_row(0, d, user=u, artist=a) for (u, a), days in heard.items() for d in days * 2], LOG)
