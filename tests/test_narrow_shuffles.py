@@ -29,3 +29,13 @@ def test_text_keys_tell_texts_apart(spark):
     rows = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("", "abc"), ("abc", ""), ("1:a", "b"), ("b", "1:a"), (None, "a"), ("a", None)], "a string, b string")
     keys = [r[0] for r in rows.select(text_key(F.col("a"), F.col("b"))).collect()]
     assert len(set(keys[:6])) == 6 and keys[6:] == [None, None] and {len(k) for k in keys[:6]} == {16}
+
+
+def test_a_join_on_texts_compares_one_key_for_all_values(spark, capsys):
+    zero, minus_zero, no_number = 0.0, -0.0, float("nan")
+    left = spark.createDataFrame([(1, "S", zero), (2, "S", minus_zero), (3, "S", no_number), (4, "S", 1.5), (5, "S", None), (6, "T", 1.5)], "id int, song string, length double")
+    right = spark.createDataFrame([("S", minus_zero, "zero"), ("S", no_number, "none"), ("S", 1.5, "long"), ("S", None, "unknown")], "title string, duration double, found string")
+    joined = star.left_join_keys(left, right, [(F.col("song"), "title"), (F.col("length"), "duration")], ["found"])
+    assert dict(joined.select("id", "found").collect()) == {1: "zero", 2: "zero", 3: "none", 4: "long", 5: None, 6: None}
+    joined.explain("formatted")
+    assert "Left keys [1]" in capsys.readouterr().out
