@@ -1,6 +1,7 @@
 """Column functions, ordering operators, load semantics and checks on small hand-made rows."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -132,3 +133,11 @@ def test_numbered_rows_keep_only_the_columns_asked_for(spark):
     rows = spark.createDataFrame([(3, "c", "x"), (1, "a", "y"), (2, "b", "z")], "place int, name string, other string")
     numbered = ordering.dense_sequence(rows, ["place"], "id", keep=["name"])
     assert sorted(map(tuple, numbered.collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_stored_snapshots_take_little_space(spark, tmp_path):
+    wh = Warehouse(spark, "small_files", str(tmp_path)).create()
+    wh.replace(spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("id")), "ids")
+    stored = sum(os.path.getsize(f.removeprefix("file:")) for f in wh.table("ids").inputFiles())
+    # An id is 32 hexadecimal digits, which carry 16 bytes.
+    assert wh.table("ids").count() == 50_000 and stored < 50_000 * 24
